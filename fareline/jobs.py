@@ -450,7 +450,7 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BUILD_MODELS_SQL = f"""
-WITH c AS ({_SOURCE_COUNTS_SQL} UNION ALL {_STAGING_COUNTS_SQL} UNION ALL {_MART_COUNTS_SQL}),
+WITH c AS (({_SOURCE_COUNTS_SQL}) UNION ALL ({_STAGING_COUNTS_SQL}) UNION ALL ({_MART_COUNTS_SQL})),
 g AS (
   SELECT *,
          max(CASE WHEN layer = 'src' AND failures > 0 THEN 1 ELSE 0 END) OVER () AS src_failed,

@@ -46,6 +46,6 @@ def replay_bronze_from_raw(spark: SparkSession, raw_prefix: str, bronze_path: st
         .parquet(join_path(raw_prefix, "yellow_tripdata_*.parquet"))
         .withColumn(BATCH_MONTH, F.regexp_extract(F.col("_metadata.file_path"), FILE_MONTH_REGEX, 1))
     )
-    typed = to_bronze(landed).withColumn(BATCH_MONTH, landed[BATCH_MONTH])
+    typed = to_bronze(landed, keep=[BATCH_MONTH])
     typed.write.mode("overwrite").partitionBy(BATCH_MONTH).parquet(bronze_path)
     return read_bronze(spark, bronze_path, with_month=True)
