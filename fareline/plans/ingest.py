@@ -15,6 +15,7 @@ schema drift against the stored tables) runs before the first write.
 from __future__ import annotations
 
 import functools
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -65,7 +66,17 @@ def _month_metrics(months: list[str]) -> list:
     return [F.count_if(F.col(BATCH_MONTH) == F.lit(m)).alias(m) for m in months]
 
 
-def _ingest(spark: SparkSession, paths: IngestPaths, months: list[str], mode: str) -> list[MonthCounts]:
+# Monthly landing jobs submitted at the same time.
+PARALLEL_LANDINGS = 4
+
+
+def _ingest(
+    spark: SparkSession,
+    paths: IngestPaths,
+    months: list[str],
+    mode: str,
+    parallel_landings: int = PARALLEL_LANDINGS,
+) -> list[MonthCounts]:
     # Read every file first: a bad month, a missing file or header fails here.
     files = {}
     for month in months:
@@ -81,13 +92,17 @@ def _ingest(spark: SparkSession, paths: IngestPaths, months: list[str], mode: st
     ensure_compatible(spark, raw_shape, paths.raw_table_path)
     ensure_compatible(spark, to_bronze(raw_shape, keep=[BATCH_MONTH]), paths.bronze_path)
 
-    # Land each month under its fixed name, counting the rows read.
-    rows_read = {}
-    for month, trips in files.items():
+    # Land each month under its fixed name, counting the rows read.  Each
+    # month needs its own output path, hence its own job; the jobs are
+    # independent, so a few are submitted at once to keep the cluster busy.
+    def land(month: str) -> int:
         year, mon = parse_month(month)
         seen = Observation(f"read_{month}")
-        write_raw_parquet(trips.observe(seen, F.count(F.lit(1)).alias("rows")), paths.raw_prefix, year, mon)
-        rows_read[month] = int(seen.get.get("rows", 0))
+        write_raw_parquet(files[month].observe(seen, F.count(F.lit(1)).alias("rows")), paths.raw_prefix, year, mon)
+        return int(seen.get.get("rows", 0))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_landings, len(months)))) as pool:
+        rows_read = dict(zip(months, pool.map(land, months)))
 
     # Bronze and the raw table for all months, one job each, from the landings.
     landed = functools.reduce(
