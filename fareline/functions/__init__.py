@@ -8,9 +8,12 @@ the hot path.
 from fareline.functions.coerce import (
     coerce_int,
     coerce_timestamp,
+    decimal_number,
     derive_date,
     parse_cents,
     strip_blanks,
+    timestamp_from_text,
+    whole_number,
 )
 from fareline.functions.json_rows import json_object_entries
 from fareline.functions.keys import SURROGATE_NULL, surrogate_key
@@ -19,9 +22,12 @@ __all__ = [
     "SURROGATE_NULL",
     "coerce_int",
     "coerce_timestamp",
+    "decimal_number",
     "derive_date",
     "json_object_entries",
     "parse_cents",
     "strip_blanks",
     "surrogate_key",
+    "timestamp_from_text",
+    "whole_number",
 ]

@@ -50,8 +50,7 @@ def coerce_timestamp(c) -> Column:
     hour 25, junk) gives NULL.  The session time zone never matters because
     the result is ``timestamp_ntz``.
     """
-    text = strip_blanks(c)
-    return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast(T.TimestampNTZType()))
+    return timestamp_from_text(strip_blanks(c))
 
 
 def derive_date(ts) -> Column:
@@ -59,26 +58,47 @@ def derive_date(ts) -> Column:
     return _col(ts).cast(T.DateType())
 
 
-def coerce_int(c, label: str = "value") -> Column:
-    """Parse integer text leniently to a nullable ``bigint``.
-
-    ``1``, ``1.0``, `` 2 ``, ``1e2`` and ``-1.0`` give 1, 1, 2, 100 and -1.
-    NULL, empty text, ``nan``, ``NA`` and other non-numbers give NULL, as does
-    a whole value outside the 64-bit range.  A number with a non-zero
-    fraction such as ``1.5`` raises an error that fails the job.
-    """
+def decimal_number(c) -> Column:
+    """Exact ``decimal(38,18)`` of number text, or NULL for anything else."""
     text = strip_blanks(c)
-    number = F.when(text.rlike(DECIMAL_TEXT), text.try_cast(WHOLE_CHECK_TYPE))
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(WHOLE_CHECK_TYPE))
+
+
+def whole_number(number, label: str = "value") -> Column:
+    """``bigint`` of a parsed decimal: NULL stays NULL, out of range is NULL,
+    a non-zero fraction raises an error that fails the job."""
+    number = _col(number)
     return (
         F.when(number.isNull(), F.lit(None).cast(T.LongType()))
         .when(
             number != F.floor(number),
-            F.raise_error(F.concat(F.lit(f"{label} is not a whole number: "), text)),
+            F.raise_error(F.concat(F.lit(f"{label} is not a whole number: "), number.cast("string"))),
         )
         .otherwise(number.try_cast(T.LongType()))
     )
 
 
+def coerce_int(c, label: str = "value") -> Column:
+    """Parse integer text leniently to a nullable ``bigint``.
+
+    ``1``, ``1.0``, `` 2 ``, ``1e2`` and ``-1.0`` give 1, 1, 2, 100 and -1.
+    NULL, empty text, ``nan``, ``NA`` and other non-numbers give NULL, as does
+    a whole value outside the 64-bit range.  A number with a non-zero
+    fraction such as ``1.5`` raises an error that fails the job.
+
+    In a wide projection prefer :func:`decimal_number` in one ``select`` and
+    :func:`whole_number` in the next: the parsed value is then computed once
+    instead of once per branch.
+    """
+    return whole_number(decimal_number(c), label)
+
+
+def timestamp_from_text(text) -> Column:
+    """Zone-less timestamp of already trimmed text of the exact shape, else NULL."""
+    text = _col(text)
+    return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast(T.TimestampNTZType()))
+
+
 def parse_cents(c) -> Column:
     """Read decimal text as an amount rounded to whole cents.
 

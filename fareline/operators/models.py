@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions import (
-    coerce_int,
-    coerce_timestamp,
+    decimal_number,
     derive_date,
     parse_cents,
+    strip_blanks,
     surrogate_key,
+    timestamp_from_text,
+    whole_number,
 )
 from fareline.operators.columns import require_columns
 from fareline.schema import BRONZE_SOURCE_COLUMNS
@@ -26,6 +28,41 @@ VENDOR_LABEL = "VendorID"
 PASSENGER_LABEL = "passenger_count"
 
 
+# Working columns of the typing projections.
+_VENDOR_NUMBER = "__fareline_vendor_number"
+_PASSENGER_NUMBER = "__fareline_passenger_number"
+_PICKUP_TEXT = "__fareline_pickup_text"
+_DROPOFF_TEXT = "__fareline_dropoff_text"
+
+
+def _typed_trips(trips: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Typed trip fields, each parsed exactly once.
+
+    The first projection trims and parses the text, the second turns the
+    parsed values into the final types.  Kept as two projections (Catalyst
+    does not merge projections whose expensive results are used more than
+    once), so no field is trimmed, matched or cast twice per row.
+    """
+    parsed = trips.select(
+        decimal_number("VendorID").alias(_VENDOR_NUMBER),
+        decimal_number("passenger_count").alias(_PASSENGER_NUMBER),
+        strip_blanks("tpep_pickup_datetime").alias(_PICKUP_TEXT),
+        strip_blanks("tpep_dropoff_datetime").alias(_DROPOFF_TEXT),
+        "tpep_pickup_datetime",
+        "store_and_fwd_flag",
+        *keep,
+    )
+    return parsed.select(
+        whole_number(_VENDOR_NUMBER, VENDOR_LABEL).alias("vendor_id"),
+        timestamp_from_text(_PICKUP_TEXT).alias("pickup_datetime"),
+        timestamp_from_text(_DROPOFF_TEXT).alias("dropoff_datetime"),
+        whole_number(_PASSENGER_NUMBER, PASSENGER_LABEL).alias("passenger_count"),
+        "store_and_fwd_flag",
+        "tpep_pickup_datetime",
+        *keep,
+    )
+
+
 def to_bronze(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type raw trip rows for bronze, never dropping a row.
 
@@ -34,14 +71,14 @@ def to_bronze(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     the columns named in ``keep``, such as the batch month, at the end).
     """
     require_columns(trips, BRONZE_SOURCE_COLUMNS, "trip batch")
-    pickup = coerce_timestamp("tpep_pickup_datetime")
-    return trips.select(
-        coerce_int("VendorID", VENDOR_LABEL).alias("vendor_id"),
-        pickup.alias("pickup_datetime"),
-        coerce_timestamp("tpep_dropoff_datetime").alias("dropoff_datetime"),
-        coerce_int("passenger_count", PASSENGER_LABEL).alias("passenger_count"),
-        F.col("store_and_fwd_flag"),
-        derive_date(pickup).alias("pickup_date"),
+    typed = _typed_trips(trips, keep)
+    return typed.select(
+        "vendor_id",
+        "pickup_datetime",
+        "dropoff_datetime",
+        "passenger_count",
+        "store_and_fwd_flag",
+        derive_date("pickup_datetime").alias("pickup_date"),
         *keep,
     )
 
@@ -54,16 +91,15 @@ def stage_trips(src: DataFrame) -> DataFrame:
     repeated rows and key collisions stay and are reported by the checks.
     """
     require_columns(src, BRONZE_SOURCE_COLUMNS, "source")
-    vendor = coerce_int("VendorID", VENDOR_LABEL)
-    pickup = coerce_timestamp("tpep_pickup_datetime")
-    return src.select(
-        surrogate_key(vendor, F.col("tpep_pickup_datetime")).alias("id"),
-        vendor.alias("vendor_id"),
-        pickup.alias("pickup_datetime"),
-        coerce_timestamp("tpep_dropoff_datetime").alias("dropoff_datetime"),
-        derive_date(pickup).alias("pickup_date"),
-        coerce_int("passenger_count", PASSENGER_LABEL).alias("passenger_count"),
-        F.col("store_and_fwd_flag"),
+    typed = _typed_trips(src, ())
+    return typed.select(
+        surrogate_key("vendor_id", "tpep_pickup_datetime").alias("id"),
+        "vendor_id",
+        "pickup_datetime",
+        "dropoff_datetime",
+        derive_date("pickup_datetime").alias("pickup_date"),
+        "passenger_count",
+        "store_and_fwd_flag",
     )
 
 
