@@ -417,16 +417,13 @@ def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.read_table(spark, path, STAGING_SCHEMA)
 
 
-# Materialisation used by the registered materialize job.
-MATERIALIZE_MODE = "table"
-
-
 def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging model exposed as its settings say (a rebuilt table)."""
     return layout.materialize(
         spark,
         staging(spark, data_dir),
-        MATERIALIZE_MODE,
-        name="stg_yellow_taxi",
+        layout.resolve_materialization("staging", "staging_trips"),
+        name="staging_trips",
         path=work_path(spark, "materialize", data_dir, "staging"),
         schema=STAGING_SCHEMA,
         write=layout.write_clustered,

@@ -9,6 +9,27 @@ from pyspark.sql import types as T
 
 MATERIALIZATIONS = ("ephemeral", "view", "table")
 
+# How each model layer is exposed by default, and the models that override
+# their layer's setting: the source is inlined, staging would be a view but
+# the staging model is a rebuilt table, and marts are tables.
+LAYER_MATERIALIZATION = {"src": "ephemeral", "staging": "view", "mart": "table"}
+MODEL_MATERIALIZATION = {"staging_trips": "table"}
+
+
+def resolve_materialization(
+    layer: str,
+    model: str | None = None,
+    layers: dict[str, str] = LAYER_MATERIALIZATION,
+    models: dict[str, str] = MODEL_MATERIALIZATION,
+) -> str:
+    """The materialisation of ``model`` in ``layer``: the model's own setting
+    wins over its layer's."""
+    mode = models.get(model) if model else None
+    mode = mode or layers.get(layer)
+    if mode not in MATERIALIZATIONS:
+        raise ValueError(f"no valid materialisation for layer {layer!r}, model {model!r}: {mode!r}")
+    return mode
+
 
 def write_partitioned(
     df: DataFrame,

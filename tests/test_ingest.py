@@ -187,3 +187,15 @@ def test_replay_rebuilds_bronze(spark, files):
     replayed = replay_bronze_from_raw(spark, files.raw_prefix, files.bronze_path)
     assert sorted(map(tuple, replayed.collect()), key=str) == before
     assert replay_bronze_from_raw(spark, files.raw_prefix, files.bronze_path).count() == 9
+
+
+def test_backfill_reads_reordered_file_by_name(spark, files):
+    reordered = list(reversed(TRIP_COLUMNS))
+    lines = []
+    for line in [trip_line(pickup="2024-04-02 08:00:00")] * 3:
+        fields = dict(zip(TRIP_COLUMNS, line.split(",")))
+        lines.append(",".join(fields[c] for c in reordered))
+    write_file(files.csv_dir, "yellow_tripdata_2024-04.csv", lines, header=",".join(reordered))
+    backfill_months(spark, files, "2024-03", "2024-04")
+    april = read_bronze(spark, files.bronze_path, with_month=True).where("batch_month = '2024-04'").collect()
+    assert len(april) == 3 and {(r.vendor_id, r.passenger_count, r.store_and_fwd_flag) for r in april} == {(2, 1, "N")}

@@ -134,3 +134,14 @@ def test_run_checks_report_shape(spark):
     assert report.columns == ["layer", "check", "column", "failures", "status"]
     assert report.count() == 13
 
+
+
+def test_model_setting_overrides_layer():
+    from fareline.sources.layout import resolve_materialization
+
+    assert resolve_materialization("staging", "staging_trips") == "table"
+    assert resolve_materialization("staging", "other_model") == "view"
+    assert resolve_materialization("src") == "ephemeral"
+    assert resolve_materialization("mart", "m", models={"m": "view"}) == "view"
+    with pytest.raises(ValueError):
+        resolve_materialization("unknown")
