@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline.operators import audit
 from fareline.operators import columns as cols
 from fareline.operators import freshness as fresh
 from fareline.operators import models
@@ -29,6 +30,7 @@ from fareline.session import work_path
 from fareline.sources import layout
 from fareline.sources.raw import scan_source as _scan_source
 from fareline.sql_text import (
+    FILE_MONTH_SQL,
     MART_ROWS_SQL,
     STAGING_ROWS_SQL,
     TRIP_TEXT_COLUMNS_SQL,
@@ -395,6 +397,46 @@ FROM (
 """
 
 
+# --- file audits -------------------------------------------------------------
+
+
+def rows_outside_file_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.rows_outside_file_month(raw_trips(spark, data_dir))
+
+
+ROWS_OUTSIDE_FILE_MONTH_SQL = f"""
+SELECT batch_month, pickup_month,
+       CAST(date_diff('month', CAST(batch_month || '-01' AS DATE), CAST(pickup_month || '-01' AS DATE)) AS BIGINT)
+         AS offset_months,
+       n_rows
+FROM (
+  SELECT {FILE_MONTH_SQL} AS batch_month,
+         strftime({timestamp_sql('tpep_pickup_datetime')}, '%Y-%m') AS pickup_month,
+         CAST(count(*) AS BIGINT) AS n_rows
+  FROM yellow_trips
+  GROUP BY 1, 2
+) AS g
+"""
+
+
+def repeated_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.repeated_lines_by_file(raw_trips(spark, data_dir))
+
+
+REPEATED_LINES_BY_FILE_SQL = f"""
+SELECT source_file,
+       CAST(count(*) FILTER (WHERE copies > 1) AS BIGINT) AS repeated_lines,
+       CAST(sum(copies - 1) AS BIGINT) AS extra_rows,
+       CAST(sum(copies) AS BIGINT) AS n_rows
+FROM (
+  SELECT source_file, count(*) AS copies
+  FROM yellow_trips
+  GROUP BY source_file, {TRIP_TEXT_COLUMNS_SQL}
+) AS lines
+GROUP BY source_file
+"""
+
+
 # --- responses ---------------------------------------------------------------
 
 
