@@ -8,7 +8,9 @@ partition overwrite, so a rerun leaves the table unchanged.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +28,23 @@ class SchemaMismatch(ValueError):
     """A batch's columns or types differ from the stored table's."""
 
 
+@contextmanager
+def _expected_analysis_errors():
+    """Keep PySpark from logging an analysis error the caller expects and handles."""
+    logger = logging.getLogger("SQLQueryContextLogger")
+    level = logger.level
+    logger.setLevel(logging.CRITICAL)
+    try:
+        yield
+    finally:
+        logger.setLevel(level)
+
+
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """Schema of the Parquet table at ``path``, or None when there is none yet."""
     try:
-        return spark.read.parquet(path).schema
+        with _expected_analysis_errors():
+            return spark.read.parquet(path).schema
     except AnalysisException as exc:
         if (exc.getCondition() or "") in _MISSING_TABLE:
             return None
