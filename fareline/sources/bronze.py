@@ -47,5 +47,7 @@ def replay_bronze_from_raw(spark: SparkSession, raw_prefix: str, bronze_path: st
         .withColumn(BATCH_MONTH, F.regexp_extract(F.col("_metadata.file_path"), FILE_MONTH_REGEX, 1))
     )
     typed = to_bronze(landed, keep=[BATCH_MONTH])
-    typed.write.mode("overwrite").partitionBy(BATCH_MONTH).parquet(bronze_path)
+    typed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BATCH_MONTH).parquet(
+        bronze_path
+    )
     return read_bronze(spark, bronze_path, with_month=True)

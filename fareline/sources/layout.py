@@ -50,7 +50,11 @@ def write_partitioned(
     laid_out = df.hint("rebalance", partition_column).sortWithinPartitions(
         partition_column, *cluster_columns
     )
-    laid_out.write.mode("overwrite").partitionBy(partition_column).parquet(path)
+    # Static overwrite: the whole table is replaced even if the session
+    # defaults to dynamic partition overwrite.
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        partition_column
+    ).parquet(path)
 
 
 def write_clustered(

@@ -145,3 +145,28 @@ def test_model_setting_overrides_layer():
     assert resolve_materialization("mart", "m", models={"m": "view"}) == "view"
     with pytest.raises(ValueError):
         resolve_materialization("unknown")
+
+
+def test_hot_day_is_split_and_each_file_stays_sorted(spark, scratch):
+    # A stuck clock: most rows share one day; small advisory size forces splitting.
+    rows = [trip(str(1 + i % 7), "2024-01-01 00:00:00", "1") for i in range(3000)]
+    rows += [trip(str(1 + i % 7), f"2024-01-{2 + i % 20:02d} 10:00:00", "2") for i in range(300)]
+    staged = stage_trips(trips(spark, rows)).repartition(6)
+    path = os.path.join(scratch, "skewed")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_clustered(staged, path)
+        write_clustered(stage_trips(trips(spark, rows[:3000])), path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    hot_files = glob.glob(os.path.join(path, "pickup_date=2024-01-01", "*.parquet"))
+    assert len(hot_files) > 1
+    for f in hot_files:
+        vendors = pq.ParquetFile(f).read(columns=["vendor_id"]).column("vendor_id").to_pylist()
+        assert vendors == sorted(vendors)
+    # The rewrite replaced the whole table, not only the days it wrote.
+    assert [d for d in os.listdir(path) if d.startswith("pickup_date=")] == ["pickup_date=2024-01-01"]
+    assert read_table(spark, path, STAGING_SCHEMA).count() == 3000
