@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline import functions as fn
 from fareline.operators import audit
 from fareline.operators import columns as cols
 from fareline.operators import freshness as fresh
@@ -103,14 +104,12 @@ FROM yellow_trips
 
 
 def coerce_int(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fareline.functions import coerce_int as parse_int
-
     trips = raw_trips(spark, data_dir)
     return trips.select(
         "VendorID",
         "passenger_count",
-        parse_int("VendorID", "VendorID").alias("vendor_id"),
-        parse_int("passenger_count", "passenger_count").alias("passengers"),
+        fn.coerce_int("VendorID", "VendorID").alias("vendor_id"),
+        fn.coerce_int("passenger_count", "passenger_count").alias("passengers"),
     )
 
 
@@ -122,14 +121,12 @@ FROM yellow_trips
 
 
 def coerce_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fareline.functions import coerce_timestamp as parse_ts
-
     trips = raw_trips(spark, data_dir)
     return trips.select(
         "tpep_pickup_datetime",
         "tpep_dropoff_datetime",
-        parse_ts("tpep_pickup_datetime").alias("pickup_datetime"),
-        parse_ts("tpep_dropoff_datetime").alias("dropoff_datetime"),
+        fn.coerce_timestamp("tpep_pickup_datetime").alias("pickup_datetime"),
+        fn.coerce_timestamp("tpep_dropoff_datetime").alias("dropoff_datetime"),
     )
 
 
@@ -142,12 +139,9 @@ FROM yellow_trips
 
 
 def derive_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fareline.functions import coerce_timestamp as parse_ts
-    from fareline.functions import derive_date as to_date
-
-    pickup = parse_ts("tpep_pickup_datetime")
+    pickup = fn.coerce_timestamp("tpep_pickup_datetime")
     return raw_trips(spark, data_dir).select(
-        "tpep_pickup_datetime", pickup.alias("pickup_datetime"), to_date(pickup).alias("pickup_date")
+        "tpep_pickup_datetime", pickup.alias("pickup_datetime"), fn.derive_date(pickup).alias("pickup_date")
     )
 
 
@@ -159,14 +153,11 @@ FROM yellow_trips
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fareline.functions import coerce_int as parse_int
-    from fareline.functions import surrogate_key as key
-
     trips = raw_trips(spark, data_dir)
     return trips.select(
         "VendorID",
         "tpep_pickup_datetime",
-        key(parse_int("VendorID", "VendorID"), "tpep_pickup_datetime").alias("id"),
+        fn.surrogate_key(fn.coerce_int("VendorID", "VendorID"), "tpep_pickup_datetime").alias("id"),
     )
 
 
@@ -271,10 +262,8 @@ CHECK_EXPRESSION_SQL = f"SELECT * FROM ({VENDOR_TOTALS_ROWS_SQL}) AS t WHERE NOT
 
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fareline.functions import coerce_int as parse_int
-
     return q.check_non_negative(
-        source(spark, data_dir), "passenger_count", lambda c: parse_int(c, c)
+        source(spark, data_dir), "passenger_count", lambda c: fn.coerce_int(c, c)
     )
 
 
@@ -397,7 +386,18 @@ FROM (
 """
 
 
-# --- file audits -------------------------------------------------------------
+# --- file audits and volumes ---------------------------------------------------
+
+
+def trips_by_pickup_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.trips_by_pickup_day(staging(spark, data_dir))
+
+
+TRIPS_BY_PICKUP_DAY_SQL = with_staging(
+    "SELECT pickup_date, vendor_id, CAST(count(*) AS BIGINT) AS total_trips, "
+    "CAST(sum(passenger_count) AS BIGINT) AS total_passengers FROM staging GROUP BY pickup_date, vendor_id"
+)
+
 
 
 def rows_outside_file_month(spark: SparkSession, data_dir: str) -> DataFrame:

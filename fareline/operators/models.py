@@ -121,6 +121,19 @@ def passengers_by_vendor(staging: DataFrame) -> DataFrame:
     return vendor_totals(staging).where(F.col("total_passengers") > 0)
 
 
+def trips_by_pickup_day(staging: DataFrame) -> DataFrame:
+    """Daily volume per vendor: trips and passengers by pickup day.
+
+    Rows whose pickup did not parse form the NULL day.  A few hundred days
+    times a few vendors: partial aggregation keeps the exchange small even
+    for a stuck-clock day.
+    """
+    return staging.groupBy("pickup_date", "vendor_id").agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum("passenger_count").cast("bigint").alias("total_passengers"),
+    )
+
+
 def total_fare(raw: DataFrame) -> DataFrame:
     """One row: the exact sum of ``fare_amount`` in cents, as a double.
 

@@ -199,3 +199,17 @@ def test_backfill_reads_reordered_file_by_name(spark, files):
     backfill_months(spark, files, "2024-03", "2024-04")
     april = read_bronze(spark, files.bronze_path, with_month=True).where("batch_month = '2024-04'").collect()
     assert len(april) == 3 and {(r.vendor_id, r.passenger_count, r.store_and_fwd_flag) for r in april} == {(2, 1, "N")}
+
+
+def test_backfill_equals_months_ingested_one_by_one(spark, files, scratch):
+    one_by_one = IngestPaths(files.csv_dir, *(os.path.join(scratch, d) for d in ("rf2", "b2", "rt2")))
+    for month in (3, 4):
+        ingest_month(spark, one_by_one, 2024, month)
+    backfill_months(spark, files, "2024-03", "2024-04")
+    for a, b in ((files.bronze_path, one_by_one.bronze_path),):
+        left = sorted(map(tuple, read_bronze(spark, a, with_month=True).collect()), key=str)
+        right = sorted(map(tuple, read_bronze(spark, b, with_month=True).collect()), key=str)
+        assert left == right
+    assert sorted(map(tuple, scan_source(spark, files.raw_table_path).collect()), key=str) == sorted(
+        map(tuple, scan_source(spark, one_by_one.raw_table_path).collect()), key=str
+    )
