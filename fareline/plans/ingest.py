@@ -66,7 +66,7 @@ def _month_metrics(months: list[str]) -> list:
     return [F.count_if(F.col(BATCH_MONTH) == F.lit(m)).alias(m) for m in months]
 
 
-# Monthly landing jobs submitted at the same time.
+# Monthly header reads and landing jobs submitted at the same time.
 PARALLEL_LANDINGS = 4
 
 
@@ -77,13 +77,18 @@ def _ingest(
     mode: str,
     parallel_landings: int = PARALLEL_LANDINGS,
 ) -> list[MonthCounts]:
-    # Read every file first: a bad month, a missing file or header fails here.
-    files = {}
-    for month in months:
+    # Read every file's header first (binding columns by name needs one small
+    # job per file, run a few at a time): a bad month, a missing file or a
+    # missing column fails here, before anything is written.
+    def scan(month: str) -> DataFrame:
         year, mon = parse_month(month)
         trips = scan_monthly_csv(spark, paths.csv_dir, year, mon)
         require_bronze_source(trips)
-        files[month] = trips
+        return trips
+
+    workers = max(1, min(parallel_landings, len(months)))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        files = dict(zip(months, pool.map(scan, months)))
     _same_shape(files, "file")
 
     # Schema checks against both stored tables, before any write.
@@ -101,7 +106,7 @@ def _ingest(
         write_raw_parquet(files[month].observe(seen, F.count(F.lit(1)).alias("rows")), paths.raw_prefix, year, mon)
         return int(seen.get.get("rows", 0))
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_landings, len(months)))) as pool:
+    with ThreadPoolExecutor(max_workers=workers) as pool:
         rows_read = dict(zip(months, pool.map(land, months)))
 
     # Bronze and the raw table for all months, one job each, from the landings.
