@@ -29,13 +29,12 @@ def json_object_entries(c) -> Column:
     """
     parsed = F.from_json(c, "map<string,string>", STRICT_JSON)
     entries = F.map_entries(parsed)
-    n = F.size(entries)
-    # Keep the entry at (1-based) position i unless a later entry has its key.
+    # Keep the entry at 0-based position i unless a later entry has its key;
+    # the later entries are the slice from 1-based position i + 2 on.
     return F.filter(
         entries,
         lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.greatest(n - i - 1, F.lit(1))),
+            F.slice(entries, i + 2, F.size(entries)),
             lambda later: later["key"] == e["key"],
-        )
-        | (i + 1 >= n),
+        ),
     )

@@ -43,10 +43,11 @@ from fareline.sql_text import (
     with_staging,
 )
 
-# The five staging columns checked for NULL; check_not_null reports this one.
+# Of the staging columns the suite checks for NULL (id, vendor_id,
+# pickup_datetime, pickup_date), the check_not_null job reports this one.
 NOT_NULL_COLUMN = "pickup_datetime"
 
-# Reference time of the freshness report.
+# The time the freshness job grades the latest pickup against.
 FRESHNESS_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
