@@ -228,7 +228,7 @@ CHECK_NOT_NULL_SQL = with_staging(f"SELECT * FROM staging WHERE {NOT_NULL_COLUMN
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.check_unique(staging(spark, data_dir), "id")
+    return q.check_unique(staging(spark, data_dir), "id", q.HEX_DIGEST)
 
 
 CHECK_UNIQUE_SQL = with_staging(

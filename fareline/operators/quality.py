@@ -66,18 +66,37 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(not_null_violation(column))
 
 
-def check_unique(df: DataFrame, column: str) -> DataFrame:
+@dataclass(frozen=True)
+class CompactKey:
+    """An exact, invertible and smaller encoding of a key for grouping."""
+
+    encode: Callable[[Column], Column]
+    decode: Callable[[Column], Column]
+
+
+# Lowercase hex digests (such as the staging key) group as the raw bytes:
+# half the size in the shuffle, and hex of the bytes gives the text back.
+HEX_DIGEST = CompactKey(encode=F.unhex, decode=lambda b: F.lower(F.hex(b)))
+
+
+def check_unique(df: DataFrame, column: str, compact: CompactKey | None = None) -> DataFrame:
     """One row per non-NULL value occurring more than once, with ``n_records``.
 
     Partial aggregation collapses a hot value (a stuck clock) to one row
     per map task before the exchange, so skew does not reach the reducers.
+    With ``compact`` the values are grouped in their smaller encoding, which
+    shrinks the one exchange that carries about a row per input row.
     """
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("n_records"))
-        .where(F.col("n_records") > 1)
-    )
+    present = df.where(F.col(column).isNotNull())
+    if compact is None:
+        grouped = present.groupBy(column).agg(F.count(F.lit(1)).alias("n_records"))
+    else:
+        grouped = (
+            present.groupBy(compact.encode(F.col(column)).alias("__key"))
+            .agg(F.count(F.lit(1)).alias("n_records"))
+            .select(compact.decode(F.col("__key")).alias(column), "n_records")
+        )
+    return grouped.where(F.col("n_records") > 1)
 
 
 def check_between(df: DataFrame, column: str, min_value, max_value) -> DataFrame:
@@ -152,8 +171,8 @@ def not_null(layer: str, column: str) -> Check:
     return Check(layer, "not_null", column, row_violation=lambda: not_null_violation(column))
 
 
-def unique(layer: str, column: str) -> Check:
-    return Check(layer, "unique", column, grouped=lambda df: check_unique(df, column))
+def unique(layer: str, column: str, compact: CompactKey | None = None) -> Check:
+    return Check(layer, "unique", column, grouped=lambda df: check_unique(df, column, compact))
 
 
 def between(layer: str, column: str, min_value, max_value) -> Check:
@@ -193,7 +212,7 @@ def _trip_passengers(column: str) -> Column:
 SOURCE_CHECKS = (non_negative("src", "passenger_count", _trip_passengers),)
 STAGING_CHECKS = (
     not_null("staging", "id"),
-    unique("staging", "id"),
+    unique("staging", "id", HEX_DIGEST),
     not_null("staging", "vendor_id"),
     between("staging", "vendor_id", 1, 7),
     not_null("staging", "pickup_datetime"),

@@ -170,3 +170,12 @@ def test_hot_day_is_split_and_each_file_stays_sorted(spark, scratch):
     # The rewrite replaced the whole table, not only the days it wrote.
     assert [d for d in os.listdir(path) if d.startswith("pickup_date=")] == ["pickup_date=2024-01-01"]
     assert read_table(spark, path, STAGING_SCHEMA).count() == 3000
+
+
+def test_compact_unique_equals_plain(spark, data_root):
+    from fareline.operators.quality import HEX_DIGEST, check_unique
+
+    staged = stage_trips(spark.read.parquet(f"{data_root}/odd/yellow_trips.parquet"))
+    plain = sorted(map(tuple, check_unique(staged, "id").collect()))
+    compact = sorted(map(tuple, check_unique(staged, "id", HEX_DIGEST).collect()))
+    assert plain == compact and len(plain) > 0
