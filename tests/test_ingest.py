@@ -31,6 +31,7 @@ def write_file(folder, name, lines, header=HEADER):
         f.write("\n".join([header, *lines]) + "\n")
 
 
+# Trip lines made up for the test, with the dirt real monthly files carry.
 MARCH = [
     trip_line(),
     trip_line(),  # an exact repeat, as a retried load leaves it

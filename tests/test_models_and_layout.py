@@ -23,6 +23,7 @@ def trip(vendor, pickup, passengers="1"):
     return {"VendorID": vendor, "tpep_pickup_datetime": pickup, "passenger_count": passengers, "store_and_fwd_flag": "N"}
 
 
+# Trips made up for the test.
 CLEAN = [
     trip("2", "2024-01-01 00:00:00"), trip("1", "2024-01-01 00:05:00"), trip("2", "2024-01-02 09:00:00", "3"),
     trip("1", "2024-01-01 00:10:00", "2"), trip("2", "2024-01-01 00:20:00"), trip("7", "2024-01-03 12:00:00"),
