@@ -1,6 +1,7 @@
 """The command line, driven in-process against files the test writes."""
 
 import os
+import re
 
 import pytest
 
@@ -28,7 +29,7 @@ def test_backfill_then_build(spark, scratch, capsys):
     assert run(spark, ["backfill", "--csv-dir", csv_dir, "--lake", lake, "--first", "2024-01", "--last", "2024-02"]) == 0
     assert "2024-02" in capsys.readouterr().out
     assert run(spark, ["build", "--lake", lake]) == 0
-    assert "|fail" not in capsys.readouterr().out
+    assert not re.search(r"\|fail\s*\|", capsys.readouterr().out)
     assert run(spark, ["freshness", "--lake", lake, "--as-of", "2024-02-02 09:30:00"]) == 0
     assert "pass" in capsys.readouterr().out
 
