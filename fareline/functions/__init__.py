@@ -8,6 +8,7 @@ the hot path.
 from fareline.functions.coerce import (
     coerce_int,
     coerce_timestamp,
+    decimal_from_text,
     decimal_number,
     derive_date,
     parse_cents,
@@ -22,6 +23,7 @@ __all__ = [
     "SURROGATE_NULL",
     "coerce_int",
     "coerce_timestamp",
+    "decimal_from_text",
     "decimal_number",
     "derive_date",
     "json_object_entries",

@@ -58,22 +58,73 @@ def derive_date(ts) -> Column:
     return _col(ts).cast(T.DateType())
 
 
+# Texts up to this length without an exponent have at most 18 fraction
+# digits, so decimal(38,18) holds them exactly.
+SHORT_TEXT = 20
+
+# Exponents are clamped to this magnitude: beyond it every non-zero value is
+# outside the 64-bit range or a fraction, so the exact size does not matter.
+EXPONENT_CLAMP = 9999
+
+
+def _has_nonzero_digit(text: Column) -> Column:
+    return text.rlike("[1-9]")
+
+
+def _digits_after_point(text: Column) -> Column:
+    """The mantissa digits that lie after the decimal point once the exponent
+    is applied (all digits when the point moves before the first one)."""
+    mantissa = F.regexp_replace(text, "[eE].*$", "")
+    digits = F.regexp_replace(mantissa, "[^0-9]", "")
+    exp_text = F.regexp_extract(text, "[eE]([+-]?[0-9]+)$", 1)
+    exponent = F.when(exp_text == "", F.lit(0)).otherwise(
+        F.coalesce(
+            exp_text.try_cast("int"),
+            F.when(exp_text.startswith("-"), -EXPONENT_CLAMP).otherwise(EXPONENT_CLAMP),
+        )
+    )
+    point = F.length(F.regexp_extract(mantissa, "^[+-]?([0-9]*)", 1)) + exponent
+    return F.substring(digits, F.greatest(point, F.lit(0)) + 1, F.length(digits) + 1)
+
+
+def _fraction_mark() -> Column:
+    """Stands in for a number with a non-zero fraction that the decimal cannot
+    hold exactly (such as 1e-30), so that the whole-number step rejects it."""
+    return F.lit(0.5).cast(WHOLE_CHECK_TYPE)
+
+
 def decimal_number(c) -> Column:
-    """Exact ``decimal(38,18)`` of number text, or NULL for anything else."""
-    text = strip_blanks(c)
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(WHOLE_CHECK_TYPE))
+    """Parse number text to an exact ``decimal(38,18)``, or NULL for non-numbers.
+
+    Short texts without an exponent (nearly all) are exact in the decimal
+    and take a single cast.  The rest are judged on their digits first, so
+    ``0e46`` is 0, ``1e-30`` still counts as a fraction (it comes back as a
+    fractional marker), and a whole value too large for the decimal is NULL.
+    """
+    return decimal_from_text(strip_blanks(c))
+
+
+def decimal_from_text(text) -> Column:
+    """:func:`decimal_number` of text whose surrounding blanks are already
+    removed; pass a column reference so the text is not trimmed again for
+    each of its uses."""
+    text = _col(text)
+    cast = text.try_cast(WHOLE_CHECK_TYPE)
+    simple = (F.length(text) <= SHORT_TEXT) & ~text.contains("e") & ~text.contains("E")
+    exotic = F.when(_has_nonzero_digit(_digits_after_point(text)), _fraction_mark()).otherwise(
+        F.coalesce(cast, F.when(~_has_nonzero_digit(F.regexp_replace(text, "[eE].*$", "")), F.lit(0)))
+    )
+    return F.when(text.rlike(DECIMAL_TEXT), F.when(simple, cast).otherwise(exotic))
 
 
 def whole_number(number, label: str = "value") -> Column:
-    """``bigint`` of a parsed decimal: NULL stays NULL, out of range is NULL,
-    a non-zero fraction raises an error that fails the job."""
+    """``bigint`` of a :func:`decimal_number` result: NULL stays NULL, a whole
+    value outside the 64-bit range is NULL, a non-zero fraction raises an
+    error that fails the job."""
     number = _col(number)
     return (
         F.when(number.isNull(), F.lit(None).cast(T.LongType()))
-        .when(
-            number != F.floor(number),
-            F.raise_error(F.concat(F.lit(f"{label} is not a whole number: "), number.cast("string"))),
-        )
+        .when(number != F.floor(number), F.raise_error(F.lit(f"{label} holds a number that is not whole")))
         .otherwise(number.try_cast(T.LongType()))
     )
 

@@ -24,6 +24,7 @@ from fareline.operators import columns as cols
 from fareline.operators import freshness as fresh
 from fareline.operators import models
 from fareline.operators import quality as q
+from fareline.operators.parsing import parse_columns
 from fareline.operators.responses import json_to_rows as _json_to_rows
 from fareline.plans import build
 from fareline.schema import STAGING_SCHEMA
@@ -105,12 +106,10 @@ FROM yellow_trips
 
 
 def coerce_int(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = raw_trips(spark, data_dir)
-    return trips.select(
-        "VendorID",
-        "passenger_count",
-        fn.coerce_int("VendorID", "VendorID").alias("vendor_id"),
-        fn.coerce_int("passenger_count", "passenger_count").alias("passengers"),
+    return parse_columns(
+        raw_trips(spark, data_dir),
+        ints={"vendor_id": "VendorID", "passengers": "passenger_count"},
+        keep=["VendorID", "passenger_count"],
     )
 
 
@@ -122,12 +121,10 @@ FROM yellow_trips
 
 
 def coerce_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = raw_trips(spark, data_dir)
-    return trips.select(
-        "tpep_pickup_datetime",
-        "tpep_dropoff_datetime",
-        fn.coerce_timestamp("tpep_pickup_datetime").alias("pickup_datetime"),
-        fn.coerce_timestamp("tpep_dropoff_datetime").alias("dropoff_datetime"),
+    return parse_columns(
+        raw_trips(spark, data_dir),
+        timestamps={"pickup_datetime": "tpep_pickup_datetime", "dropoff_datetime": "tpep_dropoff_datetime"},
+        keep=["tpep_pickup_datetime", "tpep_dropoff_datetime"],
     )
 
 
@@ -140,10 +137,12 @@ FROM yellow_trips
 
 
 def derive_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    pickup = fn.coerce_timestamp("tpep_pickup_datetime")
-    return raw_trips(spark, data_dir).select(
-        "tpep_pickup_datetime", pickup.alias("pickup_datetime"), fn.derive_date(pickup).alias("pickup_date")
+    parsed = parse_columns(
+        raw_trips(spark, data_dir),
+        timestamps={"pickup_datetime": "tpep_pickup_datetime"},
+        keep=["tpep_pickup_datetime"],
     )
+    return parsed.select("tpep_pickup_datetime", "pickup_datetime", fn.derive_date("pickup_datetime").alias("pickup_date"))
 
 
 DERIVE_DATE_SQL = f"""
@@ -154,11 +153,11 @@ FROM yellow_trips
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = raw_trips(spark, data_dir)
-    return trips.select(
-        "VendorID",
-        "tpep_pickup_datetime",
-        fn.surrogate_key(fn.coerce_int("VendorID", "VendorID"), "tpep_pickup_datetime").alias("id"),
+    parsed = parse_columns(
+        raw_trips(spark, data_dir), ints={"vendor": "VendorID"}, keep=["VendorID", "tpep_pickup_datetime"]
+    )
+    return parsed.select(
+        "VendorID", "tpep_pickup_datetime", fn.surrogate_key("vendor", "tpep_pickup_datetime").alias("id")
     )
 
 
@@ -263,9 +262,9 @@ CHECK_EXPRESSION_SQL = f"SELECT * FROM ({VENDOR_TOTALS_ROWS_SQL}) AS t WHERE NOT
 
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.check_non_negative(
-        source(spark, data_dir), "passenger_count", lambda c: fn.coerce_int(c, c)
-    )
+    src = source(spark, data_dir)
+    parsed = parse_columns(src, ints={"__passengers": "passenger_count"}, keep=src.columns)
+    return q.check_non_negative(parsed, "__passengers").drop("__passengers")
 
 
 CHECK_NON_NEGATIVE_SQL = (
@@ -302,7 +301,7 @@ def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.check_report([(source(spark, data_dir), q.SOURCE_CHECKS)])
+    return q.check_report([(q.source_for_checks(source(spark, data_dir)), q.SOURCE_CHECKS)])
 
 
 def check_staging(spark: SparkSession, data_dir: str) -> DataFrame:

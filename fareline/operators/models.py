@@ -12,54 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions import (
-    decimal_number,
-    derive_date,
-    parse_cents,
-    strip_blanks,
-    surrogate_key,
-    timestamp_from_text,
-    whole_number,
-)
+from fareline.functions import derive_date, parse_cents, surrogate_key
 from fareline.operators.columns import require_columns
+from fareline.operators.parsing import parse_columns
 from fareline.schema import BRONZE_SOURCE_COLUMNS
 
 VENDOR_LABEL = "VendorID"
 PASSENGER_LABEL = "passenger_count"
 
 
-# Working columns of the typing projections.
-_VENDOR_NUMBER = "__fareline_vendor_number"
-_PASSENGER_NUMBER = "__fareline_passenger_number"
-_PICKUP_TEXT = "__fareline_pickup_text"
-_DROPOFF_TEXT = "__fareline_dropoff_text"
-
-
 def _typed_trips(trips: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Typed trip fields, each parsed exactly once.
-
-    The first projection trims and parses the text, the second turns the
-    parsed values into the final types.  Kept as two projections (Catalyst
-    does not merge projections whose expensive results are used more than
-    once), so no field is trimmed, matched or cast twice per row.
-    """
-    parsed = trips.select(
-        decimal_number("VendorID").alias(_VENDOR_NUMBER),
-        decimal_number("passenger_count").alias(_PASSENGER_NUMBER),
-        strip_blanks("tpep_pickup_datetime").alias(_PICKUP_TEXT),
-        strip_blanks("tpep_dropoff_datetime").alias(_DROPOFF_TEXT),
-        "tpep_pickup_datetime",
-        "store_and_fwd_flag",
-        *keep,
-    )
-    return parsed.select(
-        whole_number(_VENDOR_NUMBER, VENDOR_LABEL).alias("vendor_id"),
-        timestamp_from_text(_PICKUP_TEXT).alias("pickup_datetime"),
-        timestamp_from_text(_DROPOFF_TEXT).alias("dropoff_datetime"),
-        whole_number(_PASSENGER_NUMBER, PASSENGER_LABEL).alias("passenger_count"),
-        "store_and_fwd_flag",
-        "tpep_pickup_datetime",
-        *keep,
+    """Typed trip fields, each trimmed and parsed exactly once per row."""
+    return parse_columns(
+        trips,
+        ints={"vendor_id": "VendorID", "passenger_count": "passenger_count"},
+        timestamps={"pickup_datetime": "tpep_pickup_datetime", "dropoff_datetime": "tpep_dropoff_datetime"},
+        keep=["tpep_pickup_datetime", "store_and_fwd_flag", *keep],
     )
 
 

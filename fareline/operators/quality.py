@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions import coerce_int
+from fareline.operators.parsing import parse_columns
 from fareline.schema import CHECK_REPORT_SCHEMA, TRIP_COLUMNS
 
 
@@ -204,12 +204,18 @@ def positive(layer: str, column: str) -> Check:
     return Check(layer, "positive", column, row_violation=lambda: positive_violation(column))
 
 
-def _trip_passengers(column: str) -> Column:
-    return coerce_int(column, column)
+def source_for_checks(src: DataFrame) -> DataFrame:
+    """The source's passenger counts read by the integer rule, for its check.
+
+    The check is declared on the text column; parsing it once here keeps
+    the fused aggregate cheap.
+    """
+    return parse_columns(src, ints={"passenger_count": "passenger_count"})
 
 
-# The default suite: one check on the source, seven on staging, five on the mart.
-SOURCE_CHECKS = (non_negative("src", "passenger_count", _trip_passengers),)
+# The default suite: one check on the source (run on source_for_checks),
+# seven on staging, five on the mart.
+SOURCE_CHECKS = (non_negative("src", "passenger_count"),)
 STAGING_CHECKS = (
     not_null("staging", "id"),
     unique("staging", "id", HEX_DIGEST),

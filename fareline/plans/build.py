@@ -18,6 +18,7 @@ from fareline.operators.quality import (
     STAGING_CHECKS,
     check_report,
     skipped_report,
+    source_for_checks,
 )
 from fareline.schema import CHECK_REPORT_SCHEMA, MART_SCHEMA, STAGING_SCHEMA
 from fareline.sources.layout import read_table, write_clustered
@@ -46,7 +47,9 @@ def build_mart(spark: SparkSession, staging_path: str, mart_path: str) -> DataFr
 
 def run_checks(src: DataFrame, staging: DataFrame, mart: DataFrame) -> DataFrame:
     """The thirteen default checks on the three layers, as one report frame."""
-    return check_report([(src, SOURCE_CHECKS), (staging, STAGING_CHECKS), (mart, MART_CHECKS)])
+    return check_report(
+        [(source_for_checks(src), SOURCE_CHECKS), (staging, STAGING_CHECKS), (mart, MART_CHECKS)]
+    )
 
 
 def _failed(rows) -> bool:
@@ -64,7 +67,7 @@ def build_models(
     :func:`run_checks` on the built tables.
     """
     src = scan_source(spark, raw_path)
-    rows = check_report([(src, SOURCE_CHECKS)]).collect()
+    rows = check_report([(source_for_checks(src), SOURCE_CHECKS)]).collect()
     stop = gate and _failed(rows)
     if stop:
         rows += skipped_report(spark, STAGING_CHECKS + MART_CHECKS).collect()

@@ -22,13 +22,29 @@ def trimmed(column: str) -> str:
 
 
 def int_sql(column: str) -> str:
+    """The integer rule: NULL for non-numbers and for whole values outside 64
+    bits, an error for a non-zero fraction; wholeness decided on the digits."""
     t = trimmed(column)
-    d = f"try_cast({t} AS DECIMAL(38,18))"
+    int_digits = f"regexp_extract({t}, '^[+-]?([0-9]*)', 1)"
+    frac = f"regexp_extract({t}, '\\.([0-9]*)', 1)"
+    exp_text = f"regexp_extract({t}, '[eE]([+-]?[0-9]+)$', 1)"
+    exponent = (
+        f"(CASE WHEN {exp_text} = '' THEN 0 "
+        f"WHEN length(regexp_replace({exp_text}, '^[+-]', '')) > 4 "
+        f"THEN (CASE WHEN {exp_text} LIKE '-%' THEN -9999 ELSE 9999 END) "
+        f"ELSE CAST({exp_text} AS INTEGER) END)"
+    )
+    whole = (
+        f"(CASE WHEN {exponent} >= 0 THEN NOT regexp_matches(substring({frac}, {exponent} + 1, 10039), '[1-9]') "
+        f"ELSE NOT (regexp_matches({frac}, '[1-9]') OR regexp_matches(substring({int_digits}, "
+        f"greatest(length({int_digits}) + {exponent} + 1, 1), 10039), '[1-9]')) END)"
+    )
+    zero = f"(NOT regexp_matches(regexp_replace({t}, '[eE].*$', ''), '[1-9]'))"
     return (
         f"(CASE WHEN NOT regexp_full_match({t}, '{_DECIMAL}') THEN NULL "
-        f"WHEN {d} IS NULL THEN NULL "
-        f"WHEN {d} <> floor({d}) THEN error('not a whole number') "
-        f"ELSE try_cast({d} AS BIGINT) END)"
+        f"WHEN {zero} THEN CAST(0 AS BIGINT) "
+        f"WHEN NOT {whole} THEN error('not a whole number') "
+        f"ELSE try_cast(try_cast({t} AS DECIMAL(38,18)) AS BIGINT) END)"
     )
 
 
