@@ -111,10 +111,26 @@ def decimal_from_text(text) -> Column:
     text = _col(text)
     cast = text.try_cast(WHOLE_CHECK_TYPE)
     simple = (F.length(text) <= SHORT_TEXT) & ~text.contains("e") & ~text.contains("E")
-    exotic = F.when(_has_nonzero_digit(_digits_after_point(text)), _fraction_mark()).otherwise(
-        F.coalesce(cast, F.when(~_has_nonzero_digit(F.regexp_replace(text, "[eE].*$", "")), F.lit(0)))
-    )
-    return F.when(text.rlike(DECIMAL_TEXT), F.when(simple, cast).otherwise(exotic))
+    return F.when(text.rlike(DECIMAL_TEXT), F.when(simple, cast).otherwise(_exotic_number(text)))
+
+
+def _exotic_number(text: Column) -> Column:
+    """Exact value of number text with an exponent or many digits.
+
+    Such text is rare, so its digit-level check runs inside a lambda: Spark
+    evaluates higher-order functions without generating code for them,
+    which keeps the generated loop for ordinary rows small enough for the
+    JIT compiler to compile.
+    """
+
+    def exact(t: Column) -> Column:
+        cast = t.try_cast(WHOLE_CHECK_TYPE)
+        zero = ~_has_nonzero_digit(F.regexp_replace(t, "[eE].*$", ""))
+        return F.when(_has_nonzero_digit(_digits_after_point(t)), _fraction_mark()).otherwise(
+            F.coalesce(cast, F.when(zero, F.lit(0).cast(WHOLE_CHECK_TYPE)))
+        )
+
+    return F.transform(F.array(text), exact)[0]
 
 
 def whole_number(number, label: str = "value") -> Column:
