@@ -67,24 +67,38 @@ SHORT_TEXT = 20
 EXPONENT_CLAMP = 9999
 
 
-def _has_nonzero_digit(text: Column) -> Column:
-    return text.rlike("[1-9]")
+def _nonzero_digits(digits: Column) -> Column:
+    return F.length(F.translate(digits, "0", "")) > 0
 
 
-def _digits_after_point(text: Column) -> Column:
-    """The mantissa digits that lie after the decimal point once the exponent
-    is applied (all digits when the point moves before the first one)."""
-    mantissa = F.regexp_replace(text, "[eE].*$", "")
-    digits = F.regexp_replace(mantissa, "[^0-9]", "")
-    exp_text = F.regexp_extract(text, "[eE]([+-]?[0-9]+)$", 1)
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(
+def _exotic_number(text: Column) -> Column:
+    """Exact value of number text with an exponent or many digits.
+
+    Judged on the digits with plain string functions (no regular
+    expressions, to keep the generated code small): with the point moved
+    by the exponent, any non-zero digit after it makes a fraction, which
+    comes back as a fractional marker; an all-zero mantissa is 0 whatever
+    its exponent; a whole value too large for the decimal is NULL.
+    """
+    lowered = F.lower(text)
+    has_exp = F.instr(lowered, "e") > 0
+    mantissa = F.ltrim(F.substring_index(lowered, "e", 1), F.lit("+-"))
+    exp_text = F.substring_index(lowered, "e", -1)
+    exponent = F.when(~has_exp, F.lit(0)).otherwise(
         F.coalesce(
             exp_text.try_cast("int"),
             F.when(exp_text.startswith("-"), -EXPONENT_CLAMP).otherwise(EXPONENT_CLAMP),
         )
     )
-    point = F.length(F.regexp_extract(mantissa, "^[+-]?([0-9]*)", 1)) + exponent
-    return F.substring(digits, F.greatest(point, F.lit(0)) + 1, F.length(digits) + 1)
+    dot = F.instr(mantissa, ".")
+    digits = F.translate(mantissa, ".", "")
+    point = F.when(dot > 0, dot - 1).otherwise(F.length(mantissa)) + exponent
+    after_point = F.substring(digits, F.greatest(point, F.lit(0)) + 1, F.length(digits))
+    return (
+        F.when(_nonzero_digits(after_point), _fraction_mark())
+        .when(~_nonzero_digits(digits), F.lit(0).cast(WHOLE_CHECK_TYPE))
+        .otherwise(text.try_cast(WHOLE_CHECK_TYPE))
+    )
 
 
 def _fraction_mark() -> Column:
@@ -109,28 +123,11 @@ def decimal_from_text(text) -> Column:
     removed; pass a column reference so the text is not trimmed again for
     each of its uses."""
     text = _col(text)
-    cast = text.try_cast(WHOLE_CHECK_TYPE)
     simple = (F.length(text) <= SHORT_TEXT) & ~text.contains("e") & ~text.contains("E")
-    return F.when(text.rlike(DECIMAL_TEXT), F.when(simple, cast).otherwise(_exotic_number(text)))
-
-
-def _exotic_number(text: Column) -> Column:
-    """Exact value of number text with an exponent or many digits.
-
-    Such text is rare, so its digit-level check runs inside a lambda: Spark
-    evaluates higher-order functions without generating code for them,
-    which keeps the generated loop for ordinary rows small enough for the
-    JIT compiler to compile.
-    """
-
-    def exact(t: Column) -> Column:
-        cast = t.try_cast(WHOLE_CHECK_TYPE)
-        zero = ~_has_nonzero_digit(F.regexp_replace(t, "[eE].*$", ""))
-        return F.when(_has_nonzero_digit(_digits_after_point(t)), _fraction_mark()).otherwise(
-            F.coalesce(cast, F.when(zero, F.lit(0).cast(WHOLE_CHECK_TYPE)))
-        )
-
-    return F.transform(F.array(text), exact)[0]
+    return F.when(
+        text.rlike(DECIMAL_TEXT),
+        F.when(simple, text.try_cast(WHOLE_CHECK_TYPE)).otherwise(_exotic_number(text)),
+    )
 
 
 def whole_number(number, label: str = "value") -> Column:
