@@ -87,13 +87,15 @@ def check_unique(df: DataFrame, column: str, compact: CompactKey | None = None)
     With ``compact`` the values are grouped in their smaller encoding, which
     shrinks the one exchange that carries about a row per input row.
     """
-    present = df.where(F.col(column).isNotNull())
+    # Counting the column (not rows) leaves the NULL key with zero, so NULLs
+    # drop out without a NULL filter that Catalyst would copy down into the
+    # expressions computing the column.
     if compact is None:
-        grouped = present.groupBy(column).agg(F.count(F.lit(1)).alias("n_records"))
+        grouped = df.groupBy(column).agg(F.count(column).alias("n_records"))
     else:
         grouped = (
-            present.groupBy(compact.encode(F.col(column)).alias("__key"))
-            .agg(F.count(F.lit(1)).alias("n_records"))
+            df.groupBy(compact.encode(F.col(column)).alias("__key"))
+            .agg(F.count(column).alias("n_records"))
             .select(compact.decode(F.col("__key")).alias(column), "n_records")
         )
     return grouped.where(F.col("n_records") > 1)
