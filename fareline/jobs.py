@@ -237,7 +237,7 @@ CHECK_UNIQUE_SQL = with_staging(
 
 
 def check_between(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.check_between(staging(spark, data_dir), "vendor_id", 1, 7)
+    return q.check_between(staging(spark, data_dir), "vendor_id", 1, 7, computed=True)
 
 
 CHECK_BETWEEN_SQL = with_staging("SELECT * FROM staging WHERE vendor_id < 1 OR vendor_id > 7")
@@ -264,7 +264,7 @@ CHECK_EXPRESSION_SQL = f"SELECT * FROM ({VENDOR_TOTALS_ROWS_SQL}) AS t WHERE NOT
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     src = source(spark, data_dir)
     parsed = parse_columns(src, ints={"__passengers": "passenger_count"}, keep=src.columns)
-    return q.check_non_negative(parsed, "__passengers").drop("__passengers")
+    return q.check_non_negative(parsed, "__passengers", computed=True).drop("__passengers")
 
 
 CHECK_NON_NEGATIVE_SQL = (
@@ -273,14 +273,14 @@ CHECK_NON_NEGATIVE_SQL = (
 
 
 def check_positive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.check_positive(staging(spark, data_dir), "passenger_count")
+    return q.check_positive(staging(spark, data_dir), "passenger_count", computed=True)
 
 
 CHECK_POSITIVE_SQL = with_staging("SELECT * FROM staging WHERE passenger_count <= 0")
 
 
 def check_no_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.check_no_nulls(staging(spark, data_dir))
+    return q.check_no_nulls(staging(spark, data_dir), computed=True)
 
 
 CHECK_NO_NULLS_SQL = with_staging(

@@ -61,9 +61,27 @@ def any_null_violation(columns: Sequence[str]) -> Column:
     return functools.reduce(operator.or_, [F.col(c).isNull() for c in columns])
 
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
+def keep_rows(df: DataFrame, predicate: Column, computed: bool = False) -> DataFrame:
+    """Rows of ``df`` for which ``predicate`` holds.
+
+    With ``computed`` the predicate is evaluated on ``df``'s columns as
+    computed, for frames whose columns come from expensive expressions
+    (parsing, hashing).  Catalyst would otherwise push the filter below
+    those projections and inline every expression into it; the generated
+    code then grows past what the JIT compiles and each row costs several
+    times more.  ``spark_partition_id()`` is non-deterministic, so a filter
+    that refers to it stays above the projection.  Leave ``computed`` off
+    for stored tables, where the filter should reach the Parquet scan.
+    """
+    if not computed:
+        return df.where(predicate)
+    fenced = df.select("*", F.spark_partition_id().alias("__partition"))
+    return fenced.where(predicate & (F.col("__partition") >= 0)).drop("__partition")
+
+
+def check_not_null(df: DataFrame, column: str, computed: bool = False) -> DataFrame:
     """Rows, whole, whose ``column`` is NULL."""
-    return df.where(not_null_violation(column))
+    return keep_rows(df, not_null_violation(column), computed)
 
 
 @dataclass(frozen=True)
@@ -101,9 +119,9 @@ def check_unique(df: DataFrame, column: str, compact: CompactKey | None = None)
     return grouped.where(F.col("n_records") > 1)
 
 
-def check_between(df: DataFrame, column: str, min_value, max_value) -> DataFrame:
+def check_between(df: DataFrame, column: str, min_value, max_value, computed: bool = False) -> DataFrame:
     """Rows whose ``column`` lies outside the inclusive range; NULL passes."""
-    return df.where(between_violation(column, min_value, max_value))
+    return keep_rows(df, between_violation(column, min_value, max_value), computed)
 
 
 def check_accepted_values(
@@ -123,26 +141,29 @@ def check_accepted_values(
     )
 
 
-def check_expression(df: DataFrame, expression: str) -> DataFrame:
+def check_expression(df: DataFrame, expression: str, computed: bool = False) -> DataFrame:
     """Rows for which the SQL ``expression`` is false; NULL passes."""
-    return df.where(expression_violation(expression))
+    return keep_rows(df, expression_violation(expression), computed)
 
 
 def check_non_negative(
-    df: DataFrame, column: str = "passenger_count", parse: Callable[[str], Column] | None = None
+    df: DataFrame,
+    column: str = "passenger_count",
+    parse: Callable[[str], Column] | None = None,
+    computed: bool = False,
 ) -> DataFrame:
     """Rows whose value (optionally parsed by ``parse``) is below zero."""
-    return df.where(non_negative_violation(column, parse))
+    return keep_rows(df, non_negative_violation(column, parse), computed)
 
 
-def check_positive(df: DataFrame, column: str) -> DataFrame:
+def check_positive(df: DataFrame, column: str, computed: bool = False) -> DataFrame:
     """Rows whose ``column`` is zero or negative; NULL passes."""
-    return df.where(positive_violation(column))
+    return keep_rows(df, positive_violation(column), computed)
 
 
-def check_no_nulls(df: DataFrame) -> DataFrame:
+def check_no_nulls(df: DataFrame, computed: bool = False) -> DataFrame:
     """Rows holding a NULL in any column of the frame's schema."""
-    return df.where(any_null_violation(df.columns))
+    return keep_rows(df, any_null_violation(df.columns), computed)
 
 
 # --- declared checks and the fused report -----------------------------------

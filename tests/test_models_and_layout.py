@@ -180,3 +180,15 @@ def test_compact_unique_equals_plain(spark, data_root):
     plain = sorted(map(tuple, check_unique(staged, "id").collect()))
     compact = sorted(map(tuple, check_unique(staged, "id", HEX_DIGEST).collect()))
     assert plain == compact and len(plain) > 0
+
+
+def test_computed_rows_filter_stays_above_parsing(spark, data_root, capsys):
+    from fareline.operators.quality import check_no_nulls
+
+    staged = stage_trips(spark.read.parquet(f"{data_root}/odd/yellow_trips.parquet"))
+    fenced, plain = check_no_nulls(staged, computed=True), check_no_nulls(staged)
+    assert sorted(map(tuple, fenced.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    fenced.explain()
+    plan = capsys.readouterr().out
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and all("RLIKE" not in line and "md5" not in line for line in filters)
