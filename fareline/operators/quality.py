@@ -24,11 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.parsing import parse_columns
-from fareline.schema import CHECK_REPORT_SCHEMA, TRIP_COLUMNS
-
-
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+from fareline.schema import CHECK_REPORT_SCHEMA
 
 
 # --- individual checks: each returns the violations -------------------------
@@ -39,7 +35,7 @@ def not_null_violation(column: str) -> Column:
 
 
 def between_violation(column: str, min_value, max_value) -> Column:
-    # NULL compares to NULL, so a NULL value is not a violation.
+    # A comparison with NULL is NULL, so a NULL value is not a violation.
     return (F.col(column) < F.lit(min_value)) | (F.col(column) > F.lit(max_value))
 
 
@@ -318,8 +314,3 @@ def skipped_report(spark, checks: Sequence[Check]) -> DataFrame:
     return spark.createDataFrame(
         [(c.layer, c.check, c.column, None, "skipped") for c in checks], CHECK_REPORT_SCHEMA
     )
-
-
-def source_trip_rows(src: DataFrame) -> DataFrame:
-    """The nineteen trip columns of a source table, as stored."""
-    return src.select(*[c for c in TRIP_COLUMNS if c in src.columns])
