@@ -1,7 +1,8 @@
 """Command line for the monthly ingestion and the daily build.
 
-Run with ``spark-submit -m fareline`` or ``python -m fareline``; the session
-comes from the usual Spark configuration (master, ``spark.checkpoint.dir``).
+Run with ``python -m fareline`` or hand ``fareline/__main__.py`` to
+``spark-submit``; the session comes from the usual Spark configuration
+(master, ``spark.checkpoint.dir``).
 
     python -m fareline ingest   --csv-dir D --lake L --month 2024-03 [--mode append]
     python -m fareline backfill --csv-dir D --lake L --first 2024-01 --last 2024-12
