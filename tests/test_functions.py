@@ -122,3 +122,15 @@ def test_no_python_in_typing_plan(spark, capsys):
     df.explain("formatted")
     plan = capsys.readouterr().out
     assert "EvalPython" not in plan
+
+
+def test_total_fare_rules(spark):
+    from fareline.operators.models import total_fare
+
+    empty = spark.createDataFrame([], "fare_amount string")
+    assert [tuple(r) for r in total_fare(empty).collect()] == [(None,)]
+    junk = one_column(spark, ["x", None, "nan"]).withColumnRenamed("s", "fare_amount")
+    assert total_fare(junk).first().total_fare is None
+    # Refunds count; each value is rounded to cents before the exact sum.
+    fares = one_column(spark, ["17.7", " -100.46 ", "0.005", "0.005", "1e2"]).withColumnRenamed("s", "fare_amount")
+    assert total_fare(fares).first().total_fare == pytest.approx(17.7 - 100.46 + 0.01 + 0.01 + 100.0)
