@@ -76,3 +76,21 @@ def test_trip_files_stream_into_bronze(spark, scratch):
     assert (feb.vendor_id, feb.passenger_count, str(feb.pickup_date)) == (1, 2, "2024-01-31")
     junk = out.where("vendor_id IS NULL").first()
     assert junk.pickup_datetime is None and junk.batch_month == "2024-01"
+
+
+def test_one_file_per_batch_and_restart_add_each_month_once(spark, scratch):
+    inbox, bronze, progress = (os.path.join(scratch, d) for d in ("inbox", "bronze", "progress"))
+    header = ",".join(TRIP_COLUMNS)
+    # Trip lines made up for the test.
+    for month in (1, 2, 3):
+        folder = os.path.join(inbox, f"yellow_tripdata_2024-{month:02d}.csv")
+        os.makedirs(folder)
+        fields = {c: "" for c in TRIP_COLUMNS}
+        fields.update(VendorID="2", tpep_pickup_datetime=f"2024-{month:02d}-10 08:00:00", passenger_count="1")
+        with open(os.path.join(folder, "part-0.csv"), "w") as f:
+            f.write(header + "\n" + "\n".join([",".join(fields[c] for c in TRIP_COLUMNS)] * month) + "\n")
+    first = stream_trips_to_bronze(spark, inbox, bronze, progress, max_files_per_trigger=1)
+    again = stream_trips_to_bronze(spark, inbox, bronze, progress, max_files_per_trigger=1)
+    for out in (first, again):
+        counts = {r.batch_month: r["count"] for r in out.groupBy("batch_month").count().collect()}
+        assert counts == {"2024-01": 1, "2024-02": 2, "2024-03": 3}
