@@ -9,6 +9,8 @@ adds nothing.  Published files must never change.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,12 +42,17 @@ def consume_new_files(
     schema: T.StructType = ACCOUNT_SCHEMA,
     max_files_per_trigger: int | None = None,
     timeout_seconds: float | None = None,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+    output_schema: T.StructType | None = None,
 ) -> DataFrame:
     """Copy every newly published ``;``-separated file from ``inbox`` to ``outbox``.
 
     Fields are copied as text with the header; the file sink's commit log
-    makes each file's rows appear exactly once.  Returns everything in the
-    outbox read back with ``schema``'s names and types.
+    makes each file's rows appear exactly once.  ``transform``, if given,
+    is applied to the text rows on the way (it must be a row-wise
+    DataFrame transform, such as a projection or a filter), and
+    ``output_schema`` then describes what it writes.  Returns everything in
+    the outbox read back with ``output_schema`` (default ``schema``).
     """
     as_text = text_schema([f.name for f in schema.fields])
     reader = (
@@ -56,16 +63,18 @@ def consume_new_files(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    rows = reader.csv(inbox)
+    if transform is not None:
+        rows = transform(rows)
     writer = (
-        reader.csv(inbox)
-        .writeStream.format("csv")
+        rows.writeStream.format("csv")
         .options(**DELIMITED_OPTIONS)
         .option("path", outbox)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
     _run_available(writer, timeout_seconds)
-    return read_delimited(spark, outbox, schema)
+    return read_delimited(spark, outbox, output_schema or schema)
 
 
 def stream_trips_to_bronze(

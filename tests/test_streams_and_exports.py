@@ -94,3 +94,19 @@ def test_one_file_per_batch_and_restart_add_each_month_once(spark, scratch):
     for out in (first, again):
         counts = {r.batch_month: r["count"] for r in out.groupBy("batch_month").count().collect()}
         assert counts == {"2024-01": 1, "2024-02": 2, "2024-03": 3}
+
+
+def test_new_files_with_a_transform(spark, scratch):
+    from pyspark.sql import functions as F
+
+    inbox, outbox, progress = (os.path.join(scratch, d) for d in ("inbox", "outbox", "progress"))
+    write_delimited(accounts(spark).coalesce(1), os.path.join(inbox, "a.csv"))
+    out = consume_new_files(
+        spark,
+        inbox,
+        outbox,
+        progress,
+        transform=lambda df: df.where(F.col("churned") == "1").withColumn("country", F.upper(F.trim("country"))),
+    )
+    got = sorted((r.customer_id, r.country) for r in out.collect())
+    assert got == [(10000002, "ESPAÑA"), (10000002, "ESPAÑA"), (10000004, None)]
