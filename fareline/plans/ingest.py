@@ -120,12 +120,22 @@ def _ingest(
     empty = [m for m in months if rows_read[m] == 0]
     appended = Observation("bronze_rows_written")
     bronze = to_bronze(landed, keep=[BATCH_MONTH]).observe(appended, *_month_metrics(months))
-    write_months(bronze, paths.bronze_path, mode, empty_months=empty)
-    written = appended.get
-    write_months(landed, paths.raw_table_path, mode, empty_months=empty)
 
-    bronze_rows = month_row_counts(spark, paths.bronze_path, BRONZE_SCHEMA, months)
-    raw_rows = month_row_counts(spark, paths.raw_table_path, T.StructType([]), months)
+    # The two tables are independent, so their writes (and then their counts)
+    # are submitted together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = [
+            pool.submit(write_months, bronze, paths.bronze_path, mode, empty),
+            pool.submit(write_months, landed, paths.raw_table_path, mode, empty),
+        ]
+        for done in writes:
+            done.result()
+        written = appended.get
+        counted = [
+            pool.submit(month_row_counts, spark, paths.bronze_path, BRONZE_SCHEMA, months),
+            pool.submit(month_row_counts, spark, paths.raw_table_path, T.StructType([]), months),
+        ]
+        bronze_rows, raw_rows = (c.result() for c in counted)
     return [
         MonthCounts(m, rows_read[m], int(written.get(m, 0) or 0), bronze_rows[m], raw_rows[m])
         for m in months
