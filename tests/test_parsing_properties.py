@@ -97,3 +97,67 @@ def test_timestamp_rules(spark):
     got = {r.i: r.t for r in df.select("i", coerce_timestamp("s").alias("t")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == python_timestamp(t), t
+
+
+def json_bodies(rng, n):
+    keys = ["a", "A", " a", "b", "é", "k\\u00e9", "x y", "n"]
+    values = ['1', '-2', '0.25', 'true', 'false', 'null', '"s"', '"caf\\u00e9"', '{"z": [1, {"q": null}]}', '[]', '{}']
+    out = []
+    for i in range(n):
+        pairs = [f'"{rng.choice(keys)}": {rng.choice(values)}' for _ in range(rng.randint(0, 5))]
+        body = "{" + ", ".join(pairs) + "}"
+        if rng.random() < 0.1:
+            body = body[: rng.randint(0, len(body))]
+        out.append((i, body))
+    return out
+
+
+def python_entries(body):
+    import json
+
+    try:
+        pairs = json.loads(body, object_pairs_hook=lambda p: ("obj", p))
+    except ValueError:
+        return [(None, None)]
+    if not isinstance(pairs, tuple) or not pairs[1]:
+        return [(None, None)]
+
+    def plain(v):
+        if isinstance(v, tuple):
+            return {k: plain(x) for k, x in v[1]}
+        if isinstance(v, list):
+            return [plain(x) for x in v]
+        return v
+
+    last = {}
+    for k, v in pairs[1]:
+        last[k] = plain(v)
+    return list(last.items())
+
+
+def test_json_rows_rules(spark):
+    import json
+
+    from fareline.operators.responses import json_to_rows
+
+    rng = random.Random(5)
+    bodies = json_bodies(rng, 1500)
+    df = spark.createDataFrame(bodies, "response_id long, body string")
+    got = {}
+    for r in json_to_rows(df).collect():
+        got.setdefault(r.response_id, {})[r.key] = r.value
+    for rid, body in bodies:
+        want = python_entries(body)
+        assert set(got[rid]) == {k for k, _ in want}, body
+        for k, v in want:
+            text = got[rid][k]
+            if v is None:
+                assert text is None, body
+            elif isinstance(v, bool):
+                assert text == str(v).lower(), body
+            elif isinstance(v, str):
+                assert text == v, body
+            elif isinstance(v, (dict, list)):
+                assert json.loads(text) == v, body
+            else:
+                assert float(text) == v, body
