@@ -6,6 +6,7 @@ import pytest
 
 from fareline.operators.freshness import check_freshness
 
+# Pickup times made up for the test.
 LATEST = "2024-03-30 23:46:58"
 
 

@@ -48,6 +48,7 @@ def python_timestamp(text):
 
 
 def number_texts(rng, n):
+    """Number-like texts generated for the test."""
     alphabet = "0123456789" * 3 + "+-.eE .x"
     out = [None, "", " ", "nan", "1e2", "-0.0", "9223372036854775807", "9223372036854775808",
            "0e046", "1e-30", "100e-2", "150e-2", "1.0000000000000000001", "1.5e1", "12e-1", "1e99999",
@@ -58,6 +59,7 @@ def number_texts(rng, n):
 
 
 def stamp_texts(rng, n):
+    """Timestamp-like texts generated for the test, some deliberately damaged."""
     out = [None, "", "2024-02-29 12:00:00", "2023-02-29 12:00:00", " 2024-01-01 00:00:00"]
     for _ in range(n):
         y, mo, d = rng.randint(1999, 2027), rng.randint(0, 13), rng.randint(0, 32)
@@ -100,6 +102,7 @@ def test_timestamp_rules(spark):
 
 
 def json_bodies(rng, n):
+    """Response bodies generated for the test."""
     keys = ["a", "A", " a", "b", "é", "k\\u00e9", "x y", "n"]
     values = ['1', '-2', '0.25', 'true', 'false', 'null', '"s"', '"caf\\u00e9"', '{"z": [1, {"q": null}]}', '[]', '{}']
     out = []
