@@ -49,6 +49,7 @@ def parser() -> argparse.ArgumentParser:
     ingest.add_argument("--lake", required=True)
     ingest.add_argument("--month", required=True, help="yyyy-MM")
     ingest.add_argument("--mode", default="replace_month", choices=["replace_month", "append"])
+    ingest.add_argument("--multi-line", action="store_true", help="quoted fields hold line breaks")
 
     backfill = sub.add_parser("backfill", help="ingest an inclusive month range")
     backfill.add_argument("--csv-dir", required=True)
@@ -56,6 +57,7 @@ def parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first", default="2024-01")
     backfill.add_argument("--last", default="2024-12")
     backfill.add_argument("--mode", default="replace_month", choices=["replace_month", "append"])
+    backfill.add_argument("--multi-line", action="store_true", help="quoted fields hold line breaks")
 
     build = sub.add_parser("build", help="check the source, build and check staging and the mart")
     build.add_argument("--lake", required=True)
@@ -75,10 +77,11 @@ def run(spark: SparkSession, argv: list[str]) -> int:
     args = parser().parse_args(argv)
     if args.command == "ingest":
         year, month = parse_month(args.month)
-        ingest_month(spark, lake_paths(args.csv_dir, args.lake), year, month, args.mode).show(truncate=False)
+        ingest_month(spark, lake_paths(args.csv_dir, args.lake), year, month, args.mode, args.multi_line).show(truncate=False)
     elif args.command == "backfill":
         paths = lake_paths(args.csv_dir, args.lake)
-        backfill_months(spark, paths, args.first, args.last, args.mode).show(200, truncate=False)
+        report = backfill_months(spark, paths, args.first, args.last, args.mode, args.multi_line)
+        report.show(report.count(), truncate=False)
     elif args.command == "build":
         report = build_models(
             spark,
@@ -95,9 +98,9 @@ def run(spark: SparkSession, argv: list[str]) -> int:
         check_freshness(raw, args.as_of).show(truncate=False)
     elif args.command == "stream-bronze":
         progress = join_path(args.lake, "_progress/stream_bronze")
-        stream_trips_to_bronze(spark, args.inbox, join_path(args.lake, "bronze"), progress).groupBy(
-            "batch_month"
-        ).count().orderBy("batch_month").show(200)
+        trips = stream_trips_to_bronze(spark, args.inbox, join_path(args.lake, "bronze_stream"), progress)
+        months = trips.groupBy("batch_month").count().orderBy("batch_month")
+        months.show(months.count())
     return 0
 
 

@@ -58,13 +58,13 @@ def derive_date(ts) -> Column:
     return _col(ts).cast(T.DateType())
 
 
-# Texts up to this length without an exponent have at most 18 fraction
-# digits, so decimal(38,18) holds them exactly.
-SHORT_TEXT = 20
+# Texts up to this length without an exponent have at most 17 fraction
+# digits, which the comparison with the whole part keeps exactly.
+SHORT_TEXT = 18
 
 # Exponents are clamped to this magnitude: beyond it every non-zero value is
 # outside the 64-bit range or a fraction, so the exact size does not matter.
-EXPONENT_CLAMP = 9999
+EXPONENT_CLAMP = 100_000_000
 
 
 def _nonzero_digits(digits: Column) -> Column:
@@ -86,7 +86,7 @@ def _exotic_number(text: Column) -> Column:
     exp_text = F.substring_index(lowered, "e", -1)
     exponent = F.when(~has_exp, F.lit(0)).otherwise(
         F.coalesce(
-            exp_text.try_cast("int"),
+            F.when(exp_text.try_cast("int").between(-EXPONENT_CLAMP, EXPONENT_CLAMP), exp_text.try_cast("int")),
             F.when(exp_text.startswith("-"), -EXPONENT_CLAMP).otherwise(EXPONENT_CLAMP),
         )
     )
@@ -168,7 +168,10 @@ def parse_cents(c) -> Column:
 
     Blanks around the number are ignored; NULL and text that is not a
     number give NULL.  The result is ``decimal(38,2)`` so sums are exact and
-    independent of row order or partitioning.
+    independent of row order or partitioning.  A zero is 0 whatever its
+    exponent; a number too large to hold fails the job.
     """
     text = strip_blanks(c)
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(T.DecimalType(38, 2)))
+    mantissa = F.translate(F.substring_index(F.lower(text), "e", 1), "+-.", "")
+    unheld = F.when(~_nonzero_digits(mantissa), F.lit(0)).otherwise(F.raise_error(F.lit("an amount is too large to hold")))
+    return F.when(text.rlike(DECIMAL_TEXT), F.coalesce(text.try_cast(T.DecimalType(38, 2)), unheld.cast(T.DecimalType(38, 2))))

@@ -506,6 +506,37 @@ FROM (
 ) AS gated
 """
 
+
+def account_export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, accounts and NULLs per country spelling of the account export."""
+    return audit.account_export_profile(spark.read.parquet(f"{data_dir.rstrip('/')}/churn_accounts.parquet"))
+
+
+ACCOUNT_EXPORT_PROFILE_SQL = f"""
+SELECT country, count(*) AS row_count, count(DISTINCT customer_id) AS accounts,
+       {", ".join(f"count(*) - count({c}) AS {c}_nulls" for c in audit.PROFILED_COLUMNS)}
+FROM churn_accounts GROUP BY country
+"""
+
+
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median duration and fare between every two taxi zones."""
+    return models.zone_travel_times(_scan_source(spark, raw_trips_path(data_dir)))
+
+
+ZONE_TRAVEL_TIMES_SQL = f"""
+SELECT pickup_zone, dropoff_zone, count(*) AS trips,
+       median(epoch(dropped) - epoch(picked))::DOUBLE AS median_seconds, median(fare::DOUBLE) AS median_fare
+FROM (
+  SELECT {int_sql('"PULocationID"')} AS pickup_zone, {int_sql('"DOLocationID"')} AS dropoff_zone,
+         {timestamp_sql("tpep_pickup_datetime")} AS picked, {timestamp_sql("tpep_dropoff_datetime")} AS dropped,
+         {cents_sql("fare_amount")} AS fare
+  FROM yellow_trips
+) AS t
+WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL AND dropped > picked
+GROUP BY pickup_zone, dropoff_zone
+"""
+
 MATERIALIZE_SQL = STAGING_ROWS_SQL
 WRITE_PARTITIONED_SQL = STAGING_ROWS_SQL
 WRITE_CLUSTERED_SQL = STAGING_ROWS_SQL

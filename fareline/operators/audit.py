@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions import coerce_timestamp
-from fareline.schema import TRIP_COLUMNS
+from fareline.schema import ACCOUNT_SCHEMA, TRIP_COLUMNS
 from fareline.sources.months import FILE_MONTH_REGEX
 
 
@@ -66,3 +66,16 @@ def repeated_lines_by_file(
         F.sum(F.col("copies") - 1).cast("bigint").alias("extra_rows"),
         F.sum("copies").cast("bigint").alias("n_rows"),
     )
+
+
+# Columns of the account export whose NULLs are counted.
+PROFILED_COLUMNS = [f.name for f in ACCOUNT_SCHEMA.fields if f.name not in ("customer_id", "country")]
+
+
+def account_export_profile(accounts: DataFrame) -> DataFrame:
+    """Per country text exactly as exported: rows, distinct accounts and NULLs of every other column."""
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"{c}_nulls") for c in PROFILED_COLUMNS]
+    per_account = accounts.groupBy("country", "customer_id").agg(F.count("*").alias("row_count"), *nulls)
+    counted = ["row_count", *(f"{c}_nulls" for c in PROFILED_COLUMNS)]
+    sums = [F.sum(c).alias(c) for c in counted]
+    return per_account.groupBy("country").agg(sums[0], F.count("customer_id").alias("accounts"), *sums[1:])

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions import derive_date, parse_cents, surrogate_key
+from fareline.functions import coerce_int, coerce_timestamp, derive_date, parse_cents, surrogate_key
 from fareline.operators.columns import require_columns
 from fareline.operators.parsing import parse_columns
 from fareline.schema import BRONZE_SOURCE_COLUMNS
@@ -110,3 +110,23 @@ def total_fare(raw: DataFrame) -> DataFrame:
     """
     return raw.agg(F.sum(parse_cents("fare_amount")).cast("double").alias("total_fare"))
 
+
+
+def zone_travel_times(raw: DataFrame) -> DataFrame:
+    """Per pickup and dropoff zone: trips, and the exact medians of their seconds and fares.
+
+    A trip counts if both zones and both times parse and it ends after it
+    began.  Trips without a readable fare are left out of ``median_fare`` only.
+    """
+    picked, dropped = coerce_timestamp("tpep_pickup_datetime"), coerce_timestamp("tpep_dropoff_datetime")
+    trips = raw.select(
+        coerce_int("PULocationID", "PULocationID").alias("pickup_zone"),
+        coerce_int("DOLocationID", "DOLocationID").alias("dropoff_zone"),
+        (dropped - picked).cast("interval second").cast("bigint").alias("seconds"),
+        parse_cents("fare_amount").cast("double").alias("fare"),
+    )
+    return (
+        trips.where("pickup_zone is not null and dropoff_zone is not null and seconds > 0")
+        .groupBy("pickup_zone", "dropoff_zone")
+        .agg(F.count("*").alias("trips"), F.median("seconds").alias("median_seconds"), F.median("fare").alias("median_fare"))
+    )

@@ -75,6 +75,7 @@ def _ingest(
     paths: IngestPaths,
     months: list[str],
     mode: str,
+    multi_line: bool = False,
     parallel_landings: int = PARALLEL_LANDINGS,
 ) -> list[MonthCounts]:
     # Read every file's header first (binding columns by name needs one small
@@ -82,7 +83,7 @@ def _ingest(
     # missing column fails here, before anything is written.
     def scan(month: str) -> DataFrame:
         year, mon = parse_month(month)
-        trips = scan_monthly_csv(spark, paths.csv_dir, year, mon)
+        trips = scan_monthly_csv(spark, paths.csv_dir, year, mon, multi_line)
         require_bronze_source(trips)
         return trips
 
@@ -149,17 +150,19 @@ def _report(spark: SparkSession, counts: list[MonthCounts]) -> DataFrame:
 
 
 def ingest_month(
-    spark: SparkSession, paths: IngestPaths, year: int, month: int, mode: str = "replace_month"
+    spark: SparkSession, paths: IngestPaths, year: int, month: int, mode: str = "replace_month", multi_line: bool = False
 ) -> DataFrame:
     """Ingest one month and report ``(batch_month, rows_read, bronze_rows, raw_rows)``.
 
     Lands ``yellow_tripdata_YYYY-MM.parquet`` (replacing an earlier
     landing), then writes the month to bronze (typed) and to the raw table
     (text as read).  ``bronze_rows`` and ``raw_rows`` are the month's stored
-    rows after the run: with ``replace_month`` both equal ``rows_read``
+    rows after the run (``multi_line`` reads quoted fields that hold line
+    breaks; a damaged line fails the run before bronze or the raw table
+    changes): with ``replace_month`` both equal ``rows_read``
     whatever ran before; with ``append`` a repeated run adds the month again.
     """
-    return _report(spark, _ingest(spark, paths, [batch_month(year, month)], mode))
+    return _report(spark, _ingest(spark, paths, [batch_month(year, month)], mode, multi_line))
 
 
 def backfill_months(
@@ -168,6 +171,7 @@ def backfill_months(
     first_month: str = "2024-01",
     last_month: str = "2024-12",
     mode: str = "replace_month",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Ingest every month from ``first_month`` to ``last_month`` inclusive.
 
@@ -176,7 +180,7 @@ def backfill_months(
     range's months.  A month whose file has only a header becomes empty and
     is reported with zeros.  Rerunning gives the same tables.
     """
-    return _report(spark, _ingest(spark, paths, month_range(first_month, last_month), mode))
+    return _report(spark, _ingest(spark, paths, month_range(first_month, last_month), mode, multi_line))
 
 
 def ingest_row_counts(
@@ -185,13 +189,14 @@ def ingest_row_counts(
     first_month: str = "2024-01",
     last_month: str = "2024-12",
     mode: str = "replace_month",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Ingest a month range and report rows read and rows appended to bronze per month.
 
     ``rows_read`` is observed while landing each file, ``rows_appended``
     while writing bronze; since typing drops no row they are equal.
     """
-    counts = _ingest(spark, paths, month_range(first_month, last_month), mode)
+    counts = _ingest(spark, paths, month_range(first_month, last_month), mode, multi_line)
     return spark.createDataFrame(
         [(c.batch_month, c.rows_read, c.rows_appended) for c in counts],
         "batch_month string, rows_read bigint, rows_appended bigint",

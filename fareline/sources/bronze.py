@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators.models import to_bronze
-from fareline.schema import BATCH_MONTH, BRONZE_COLUMNS, BRONZE_SCHEMA, BRONZE_SOURCE_COLUMNS, text_schema
+from fareline.schema import BATCH_MONTH, BRONZE_SCHEMA, BRONZE_SOURCE_COLUMNS, text_schema
 from fareline.sources.months import FILE_MONTH_REGEX, join_path
-from fareline.sources.tables import ensure_compatible, read_months_table, write_months
+from fareline.sources.tables import ensure_compatible, read_months_table, stored_schema, write_months
 
 
 def read_bronze(spark: SparkSession, bronze_path: str, with_month: bool = False) -> DataFrame:
@@ -22,12 +22,15 @@ def append_bronze(
     """Append one typed monthly batch to bronze.
 
     The first append creates the table from the batch's schema.  Every
-    later batch must have the same column names and types, otherwise the
-    append is refused before anything is written.  ``append`` never
+    later batch must have the same column names and types, in any order,
+    otherwise the append is refused before anything is written.  ``append`` never
     deduplicates (a month appended twice appears twice); ``replace_month``
     keeps exactly one copy of the month.
     """
-    rows = batch.select(*BRONZE_COLUMNS).withColumn(BATCH_MONTH, F.lit(month))
+    stored = stored_schema(spark, bronze_path)
+    names = [c for c in stored.names if c != BATCH_MONTH] if stored else batch.columns
+    ordered = batch.select(*names) if sorted(batch.columns) == sorted(names) else batch
+    rows = ordered.withColumn(BATCH_MONTH, F.lit(month))
     ensure_compatible(spark, rows, bronze_path)
     write_months(rows, bronze_path, mode)
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareline.operators.columns import require_columns
 from fareline.schema import BRONZE_SOURCE_COLUMNS, TRIP_COLUMNS
 from fareline.sources.months import join_path, month_file
 
 # RFC 4180 style: quotes doubled inside quoted fields, text kept exactly
-# (no trimming), an empty field is NULL.
+# (no trimming), an empty field is NULL.  A line with more or fewer fields
+# than the header fails the read instead of being cut or filled.
 TRIP_CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -20,7 +20,7 @@ TRIP_CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "mode": "PERMISSIVE",
+    "mode": "FAILFAST",
     "encoding": "UTF-8",
 }
 
@@ -65,10 +65,3 @@ def scan_monthly_csv(
 def require_bronze_source(df: DataFrame) -> None:
     """A monthly batch must have the five columns bronze is built from."""
     require_columns(df, BRONZE_SOURCE_COLUMNS, "monthly trip file")
-
-
-def with_file_month(df: DataFrame, column: str) -> DataFrame:
-    """Add ``column`` = yyyy-MM taken from each row's source file name."""
-    from fareline.sources.months import FILE_MONTH_REGEX
-
-    return df.withColumn(column, F.regexp_extract(F.col("_metadata.file_path"), FILE_MONTH_REGEX, 1))

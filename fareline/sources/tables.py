@@ -51,6 +51,12 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
         raise
 
 
+def written_by_stream(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` belongs to a stream, whose log lists its valid files."""
+    log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_spark_metadata")
+    return log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log)
+
+
 def _shape(schema: T.StructType, skip: Iterable[str]) -> list[tuple[str, str]]:
     skip = set(skip)
     return [(f.name, f.dataType.simpleString()) for f in schema.fields if f.name not in skip]
@@ -64,7 +70,10 @@ def ensure_compatible(
     Names, order and types must agree (nullability is ignored); partition
     columns are left out of the comparison.  Returns False when the table
     does not exist yet, in which case the first write creates it.
+    A table that a stream writes is refused: readers would not see the batch.
     """
+    if written_by_stream(spark, table_path):
+        raise ValueError(f"table {table_path} is written by a stream; batches need a table of their own")
     stored = stored_schema(spark, table_path)
     if stored is None:
         return False

@@ -21,7 +21,7 @@ from fareline.sources.bronze import read_bronze
 from fareline.sources.delimited import DELIMITED_OPTIONS, read_delimited
 from fareline.sources.monthly_csv import TRIP_CSV_OPTIONS
 from fareline.sources.months import FILE_MONTH_REGEX
-from fareline.sources.tables import ensure_compatible, write_months
+from fareline.sources.tables import stored_schema, written_by_stream
 
 
 def _run_available(writer, timeout_seconds: float | None) -> None:
@@ -89,15 +89,18 @@ def stream_trips_to_bronze(
 
     The folder is read with the fixed text schema of the nineteen trip
     columns (header names are checked), typed as bronze, and tagged with
-    the batch month from the file name.  Each micro-batch replaces the
-    months it carries, so a batch replayed after a failure cannot duplicate
-    rows, and since a month arrives in one file that never changes, every
-    file is added exactly once.  Returns bronze read back with
-    ``batch_month``.
+    the batch month from the file name.  A month may arrive in several files
+    and at different times.  The file sink's log makes each file's rows appear
+    exactly once, also after a restart, so only this stream may write the
+    table: one written by monthly ingestion is refused.  A damaged line stops
+    the stream.  Returns the table read back with ``batch_month``.
     """
+    if not written_by_stream(spark, bronze_path) and stored_schema(spark, bronze_path) is not None:
+        raise ValueError(f"table {bronze_path} is not written by a stream; give the stream a table of its own")
     reader = (
         spark.readStream.options(**TRIP_CSV_OPTIONS)
         .option("enforceSchema", "false")
+        .option("columnPruning", "false")  # a line is only checked whole if all its fields are read
         .option("recursiveFileLookup", "true")
         .schema(TRIP_TEXT_SCHEMA)
     )
@@ -108,10 +111,12 @@ def stream_trips_to_bronze(
     )
     typed = to_bronze(text, keep=[BATCH_MONTH])
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        ensure_compatible(batch.sparkSession, batch, bronze_path)
-        write_months(batch, bronze_path, "replace_month")
-
-    writer = typed.writeStream.foreachBatch(append_batch).option("checkpointLocation", checkpoint)
+    writer = (
+        typed.writeStream.format("parquet")
+        .partitionBy(BATCH_MONTH)
+        .option("path", bronze_path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
     _run_available(writer, timeout_seconds)
     return read_bronze(spark, bronze_path, with_month=True)
