@@ -25,7 +25,8 @@ from fareline.llm.byte_grams import gram_buckets
 from fareline.llm.text_arrays import row_chunks, utf8
 from fareline.llm.workspace import Workspace
 
-GRAM_LENGTHS = (4, 5)
+# Short enough for common words, and long enough for a stem that joins common syllables.
+GRAM_LENGTHS = (5, 8)
 GRAM_BITS = 21
 
 
