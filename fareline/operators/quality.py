@@ -7,10 +7,10 @@ Row checks (``not_null``, ``between``, ``expression``, ``non_negative``,
 count.
 
 :func:`check_report` evaluates many checks at once.  All row checks of one
-table are fused into a single aggregate of ``count_if`` columns, so the
-table is scanned once for all of them with no shuffle; each grouped check
-adds one partially aggregated exchange.  The report is a small DataFrame of
-``(layer, check, column, failures, status)`` rows.
+table are counted in one aggregate.  A grouped check on a column with few
+values groups that same aggregate, so it needs no scan of its own; only a
+check on a column with many values (a key) adds a scan and an exchange.  The
+report is a small DataFrame of ``(layer, check, column, failures, status)`` rows.
 """
 
 from __future__ import annotations
@@ -167,45 +167,45 @@ def check_no_nulls(df: DataFrame, computed: bool = False) -> DataFrame:
 
 @dataclass(frozen=True)
 class Check:
-    """One declared check of a table.
+    """One declared check of a table; exactly one of the three functions is set.
 
-    ``row_violation`` builds the predicate of a row check; ``grouped``
-    builds the violations frame of a grouped check, whose failure count is
-    its number of rows.  Exactly one of the two is set.
+    ``row_violation`` builds the predicate of a row check.  The other two
+    belong to grouped checks, whose failure count is their number of offending
+    values.  ``value_violation`` judges a value of a column with few values by
+    the number of rows that hold it; ``grouped`` builds the frame of offending
+    values of a column with many.
     """
 
     layer: str
     check: str
     column: str
     row_violation: Callable[[], Column] | None = None
+    value_violation: Callable[[Column], Column] | None = None
     grouped: Callable[[DataFrame], DataFrame] | None = field(default=None, compare=False)
 
-    def violations(self, df: DataFrame) -> DataFrame:
-        if self.grouped is not None:
-            return self.grouped(df)
-        return df.where(self.row_violation())
-
 
 def not_null(layer: str, column: str) -> Check:
     return Check(layer, "not_null", column, row_violation=lambda: not_null_violation(column))
 
 
 def unique(layer: str, column: str, compact: CompactKey | None = None) -> Check:
+    """For a key of a large table, whose values are about as many as its rows."""
     return Check(layer, "unique", column, grouped=lambda df: check_unique(df, column, compact))
 
 
+def unique_in_small_table(layer: str, column: str) -> Check:
+    return Check(layer, "unique", column, value_violation=lambda n_records: n_records > 1)
+
+
 def between(layer: str, column: str, min_value, max_value) -> Check:
     return Check(
         layer, "between", column, row_violation=lambda: between_violation(column, min_value, max_value)
     )
 
 
-def accepted_values(layer: str, column: str, values: Sequence, where=None) -> Check:
+def accepted_values(layer: str, column: str, values: Sequence) -> Check:
     return Check(
-        layer,
-        "accepted_values",
-        column,
-        grouped=lambda df: check_accepted_values(df, column, values, where),
+        layer, "accepted_values", column, value_violation=lambda n_records: ~F.col(column).isin(list(values))
     )
 
 
@@ -219,10 +219,6 @@ def non_negative(layer: str, column: str, parse=None) -> Check:
     )
 
 
-def positive(layer: str, column: str) -> Check:
-    return Check(layer, "positive", column, row_violation=lambda: positive_violation(column))
-
-
 def source_for_checks(src: DataFrame) -> DataFrame:
     """The source's passenger counts read by the integer rule, for its check.
 
@@ -246,53 +242,56 @@ STAGING_CHECKS = (
 )
 MART_CHECKS = (
     not_null("mart", "vendor_id"),
-    unique("mart", "vendor_id"),
+    unique_in_small_table("mart", "vendor_id"),
     not_null("mart", "total_passengers"),
     expression("mart", "total_passengers", "total_passengers > 0"),
     not_null("mart", "total_trips"),
 )
-DEFAULT_CHECKS = SOURCE_CHECKS + STAGING_CHECKS + MART_CHECKS
 
 
 def _status(failures: Column) -> Column:
     return F.when(failures > 0, "fail").otherwise("pass")
 
 
+def _report_row(check: Check, failures: Column) -> Column:
+    return F.struct(
+        F.lit(check.layer).alias("layer"),
+        F.lit(check.check).alias("check"),
+        F.lit(check.column).alias("column"),
+        failures.cast("bigint").alias("failures"),
+    )
+
+
+def _count_in_one_scan(df: DataFrame, rows: Sequence[Check], values: Sequence[Check]) -> DataFrame:
+    """Failures of row checks and of checks on the values of one column, as report rows."""
+    counts = [F.count_if(c.row_violation()).alias(f"c{i}") for i, c in enumerate(rows)]
+    if not values:
+        failures = [F.col(f"c{i}") for i in range(len(rows))]
+        return df.agg(*counts).select(F.inline(F.array(*map(_report_row, rows, failures))))
+    column = values[0].column
+    by_value = df.groupBy(column).agg(F.count(column).alias("n_records"), *counts)
+    failures = [F.coalesce(F.sum(f"c{i}"), F.lit(0)) for i in range(len(rows))]
+    failures += [F.count_if(c.value_violation(F.col("n_records"))) for c in values]
+    totals = by_value.agg(*[f.alias(f"f{i}") for i, f in enumerate(failures)])
+    found = [F.col(f"f{i}") for i in range(len(failures))]
+    return totals.select(F.inline(F.array(*map(_report_row, [*rows, *values], found))))
+
+
 def _counts(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Failure counts of ``checks`` on one table, as report rows without status."""
-    parts: list[DataFrame] = []
-    row_checks = [c for c in checks if c.row_violation is not None]
-    if row_checks:
-        counted = df.agg(
-            *[F.count_if(c.row_violation()).alias(f"c{i}") for i, c in enumerate(row_checks)]
-        )
-        parts.append(
-            counted.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(c.layer).alias("layer"),
-                                F.lit(c.check).alias("check"),
-                                F.lit(c.column).alias("column"),
-                                F.col(f"c{i}").cast("bigint").alias("failures"),
-                            )
-                            for i, c in enumerate(row_checks)
-                        ]
-                    )
-                )
-            )
-        )
+    rows = [c for c in checks if c.row_violation is not None]
+    by_column: dict[str, list[Check]] = {}
     for c in checks:
-        if c.grouped is not None:
-            parts.append(
-                c.grouped(df).agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(c.layer).alias("layer"),
-                    F.lit(c.check).alias("check"),
-                    F.lit(c.column).alias("column"),
-                    F.col("failures").cast("bigint"),
-                )
-            )
+        if c.value_violation is not None:
+            by_column.setdefault(c.column, []).append(c)
+    first, *others = list(by_column.values()) or [[]]
+    parts = [_count_in_one_scan(df, rows, first)] if rows or first else []
+    parts += [_count_in_one_scan(df, [], values) for values in others]
+    parts += [
+        c.grouped(df).agg(F.count(F.lit(1)).alias("n")).select(F.inline(F.array(_report_row(c, F.col("n")))))
+        for c in checks
+        if c.grouped is not None
+    ]
     return functools.reduce(DataFrame.unionByName, parts)
 
 

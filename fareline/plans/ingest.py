@@ -14,7 +14,6 @@ schema drift against the stored tables) runs before the first write.
 
 from __future__ import annotations
 
-import functools
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -26,7 +25,7 @@ from fareline.operators.models import to_bronze
 from fareline.schema import BATCH_MONTH, BRONZE_SCHEMA, INGEST_REPORT_SCHEMA
 from fareline.sources.monthly_csv import require_bronze_source, scan_monthly_csv
 from fareline.sources.months import batch_month, month_range, parse_month
-from fareline.sources.raw import read_landed, write_raw_parquet
+from fareline.sources.raw import read_landed_months, write_raw_parquet
 from fareline.sources.tables import SchemaMismatch, ensure_compatible, month_row_counts, write_months
 
 
@@ -62,10 +61,6 @@ def _same_shape(batches: dict[str, DataFrame], what: str) -> None:
             raise SchemaMismatch(f"{what} of {month} has columns {shape}, {first_month} has {first}")
 
 
-def _month_metrics(months: list[str]) -> list:
-    return [F.count_if(F.col(BATCH_MONTH) == F.lit(m)).alias(m) for m in months]
-
-
 # Monthly header reads and landing jobs submitted at the same time.
 PARALLEL_LANDINGS = 4
 
@@ -111,16 +106,11 @@ def _ingest(
         rows_read = dict(zip(months, pool.map(land, months)))
 
     # Bronze and the raw table for all months, one job each, from the landings.
-    landed = functools.reduce(
-        DataFrame.unionByName,
-        [
-            read_landed(spark, paths.raw_prefix, *parse_month(m)).withColumn(BATCH_MONTH, F.lit(m))
-            for m in months
-        ],
-    )
+    landed = read_landed_months(spark, paths.raw_prefix, months, sample.schema)
     empty = [m for m in months if rows_read[m] == 0]
-    appended = Observation("bronze_rows_written")
-    bronze = to_bronze(landed, keep=[BATCH_MONTH]).observe(appended, *_month_metrics(months))
+    bronze = to_bronze(landed, keep=[BATCH_MONTH])
+    # Only an append leaves a month's earlier rows in place.
+    earlier = month_row_counts(spark, paths.bronze_path, BRONZE_SCHEMA, months) if mode == "append" else {}
 
     # The two tables are independent, so their writes (and then their counts)
     # are submitted together.
@@ -131,14 +121,13 @@ def _ingest(
         ]
         for done in writes:
             done.result()
-        written = appended.get
         counted = [
             pool.submit(month_row_counts, spark, paths.bronze_path, BRONZE_SCHEMA, months),
             pool.submit(month_row_counts, spark, paths.raw_table_path, T.StructType([]), months),
         ]
         bronze_rows, raw_rows = (c.result() for c in counted)
     return [
-        MonthCounts(m, rows_read[m], int(written.get(m, 0) or 0), bronze_rows[m], raw_rows[m])
+        MonthCounts(m, rows_read[m], bronze_rows[m] - earlier.get(m, 0), bronze_rows[m], raw_rows[m])
         for m in months
     ]
 
@@ -193,8 +182,8 @@ def ingest_row_counts(
 ) -> DataFrame:
     """Ingest a month range and report rows read and rows appended to bronze per month.
 
-    ``rows_read`` is observed while landing each file, ``rows_appended``
-    while writing bronze; since typing drops no row they are equal.
+    ``rows_read`` is observed while landing each file; ``rows_appended`` is
+    the month's growth in bronze.  Typing drops no row, so they are equal.
     """
     counts = _ingest(spark, paths, month_range(first_month, last_month), mode, multi_line)
     return spark.createDataFrame(

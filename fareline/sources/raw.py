@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareline.schema import BATCH_MONTH, RAW_STORAGE_COLUMNS
-from fareline.sources.months import batch_month, join_path, month_file
+from fareline.sources.months import FILE_MONTH_REGEX, batch_month, join_path, month_file, parse_month
 from fareline.sources.tables import ensure_compatible, write_months
 
 
@@ -31,6 +34,17 @@ def read_landed(spark: SparkSession, prefix: str, year: int, month: int) -> Data
     return spark.read.parquet(raw_parquet_path(prefix, year, month))
 
 
+def read_landed_months(spark: SparkSession, prefix: str, months: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The rows landed for several months in one scan, each with its ``batch_month``.
+
+    The month comes from the landed file's name, so the plan is the same for
+    any number of months.
+    """
+    paths = [raw_parquet_path(prefix, *parse_month(m)) for m in months]
+    month = F.regexp_extract(F.col("_metadata.file_path"), FILE_MONTH_REGEX, 1)
+    return spark.read.schema(schema).parquet(*paths).withColumn(BATCH_MONTH, month)
+
+
 def load_raw_table(
     spark: SparkSession,
     prefix: str,

@@ -9,6 +9,7 @@ partition overwrite, so a rerun leaves the table unchanged.
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 
@@ -30,14 +31,17 @@ class SchemaMismatch(ValueError):
 
 @contextmanager
 def _expected_analysis_errors():
-    """Keep PySpark from logging an analysis error the caller expects and handles."""
-    logger = logging.getLogger("SQLQueryContextLogger")
-    level = logger.level
-    logger.setLevel(logging.CRITICAL)
+    """Keep PySpark from logging an analysis error that the calling thread expects and handles."""
+    logger, thread = logging.getLogger("SQLQueryContextLogger"), threading.get_ident()
+
+    def from_others(record: logging.LogRecord) -> bool:
+        return record.thread != thread
+
+    logger.addFilter(from_others)
     try:
         yield
     finally:
-        logger.setLevel(level)
+        logger.removeFilter(from_others)
 
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:

@@ -108,12 +108,12 @@ def test_checks_find_faults_on_odd_table(spark, data_root):
     assert report[("not_null", "id")] == 0
 
 
-def test_fused_report_scans_staging_once_for_row_checks(spark, data_root, capsys):
+def test_report_scans_staging_twice(spark, data_root, capsys):
     raw = spark.read.parquet(f"{data_root}/sf0.001/yellow_trips.parquet")
     check_report([(stage_trips(raw), STAGING_CHECKS)]).explain("formatted")
     plan = capsys.readouterr().out
-    # one scan for the fused row checks, one for unique, one for accepted values
-    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 3
+    # one scan for the unique key, one for all other checks
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 2
     assert "EvalPython" not in plan
 
 
