@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline import functions as fn
-from fareline.operators import audit
+from fareline.operators import accounts, audit
 from fareline.operators import columns as cols
 from fareline.operators import freshness as fresh
 from fareline.operators import models
@@ -27,7 +27,7 @@ from fareline.operators import quality as q
 from fareline.operators.parsing import parse_columns
 from fareline.operators.responses import json_to_rows as _json_to_rows
 from fareline.plans import build
-from fareline.schema import STAGING_SCHEMA
+from fareline.schema import ACCOUNT_SCHEMA, STAGING_SCHEMA
 from fareline.session import work_path
 from fareline.sources import layout
 from fareline.sources.raw import scan_source as _scan_source
@@ -519,6 +519,27 @@ FROM churn_accounts GROUP BY country
 """
 
 
+def clean_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current row of every account, with tidy countries and genders."""
+    return accounts.clean_accounts(spark.read.parquet(f"{data_dir.rstrip('/')}/churn_accounts.parquet"))
+
+
+CLEAN_ACCOUNTS_SQL = f"""
+WITH ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY customer_id) AS export_rows,
+         row_number() OVER (PARTITION BY customer_id ORDER BY tenure DESC NULLS LAST,
+           {", ".join(f"{name} DESC NULLS LAST" for name in ACCOUNT_SCHEMA.names)}) AS place,
+         nullif(trim(country, E' \\t\\n\\r'), '') AS place_name, nullif(trim(gender, E' \\t\\n\\r'), '') AS sex
+  FROM churn_accounts
+)
+SELECT * EXCLUDE (place, place_name, sex) REPLACE (
+  CASE lower(place_name) WHEN 'españa' THEN 'Spain'
+       ELSE upper(place_name[1]) || lower(place_name[2:]) END AS country,
+  CASE sex WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE sex END AS gender)
+FROM ranked WHERE place = 1
+"""
+
+
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median duration and fare between every two taxi zones."""
     return models.zone_travel_times(_scan_source(spark, raw_trips_path(data_dir)))

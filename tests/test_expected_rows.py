@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from fareline.operators.accounts import clean_accounts
 from fareline.operators.audit import repeated_lines_by_file, rows_outside_file_month
 from fareline.operators.columns import rename_columns, select_columns
 from fareline.operators.models import passengers_by_vendor, trips_by_pickup_day, vendor_totals
@@ -136,6 +137,28 @@ def test_audits_of_delivered_files(spark):
     assert found(repeated_lines_by_file(trips)) == [(march, 1, 2, 5), (april, 0, 0, 1)]
 
 
+def test_accounts_keep_their_current_row(spark):
+    # Accounts made up for the test.
+    rows = [
+        (1, " España ", "F", 3, "old"),
+        (1, "FRANCE", " M", 5, None),
+        (1, "FRANCE", " M", 5, None),
+        (2, "brazil", "Female", None, "b"),
+        (2, "brazil", "Female", None, "a"),
+        (3, "españa\n", "", 0, ""),
+        (4, None, None, None, None),
+        (5, "  ", "x", 1, " kept "),
+    ]
+    accounts = spark.createDataFrame(rows, "customer_id bigint, country string, gender string, tenure bigint, notes string")
+    assert found(clean_accounts(accounts)) == [
+        (1, "France", "Male", 5, None, 3),
+        (2, "Brazil", "Female", None, "b", 2),
+        (3, "Spain", None, 0, "", 1),
+        (4, None, None, None, None, 1),
+        (5, None, "x", 1, " kept ", 1),
+    ]
+
+
 def test_landed_months_are_one_scan_whatever_their_number(spark, scratch, capsys):
     trips = spark.createDataFrame([("1",), ("2",)], "VendorID string")
     months = [f"20{y}-{m:02d}" for y in (23, 24) for m in (1, 2)]
