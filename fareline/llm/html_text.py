@@ -3,8 +3,12 @@
 Every block of text earns points for its length and its commas and passes them
 to its ancestors: in full to its parent, half to the next one and less further
 up.  Each element's points are discounted by the share of its text that lies
-inside links.  The element with the most points is the article; siblings that
-score nearly as well, or hold a long run of plain text, are kept with it.
+inside links.  The element with the most points is the article, or the
+``<article>`` or ``<main>`` around it; siblings that score nearly as well, or
+hold a long run of plain text, are kept with it.
+
+Menus, forms, comments and the like are left out.  Names can mislead, so a form
+or an element named like one is kept if it holds most of the page's paragraphs.
 """
 
 from __future__ import annotations
@@ -40,27 +44,57 @@ APART_WORDS = frozenset(
     "newsletter notice notices pager pagination popup promo promotion related replies search share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those of them that can hold more text than the article.
+READER_WORDS = frozenset("comment comments disqus replies".split())
 NEVER_APART = frozenset("html body main article".split())
+# How surely an element is apart from the article.
+FORM, MAYBE, LIKELY, SURELY = 1, 2, 3, 4
 # A new element of the first kind ends an open element of the second kind.
 ENDS_OPEN = {name: {name} for name in ("li", "tr", "option")} | {name: {"dt", "dd"} for name in ("dt", "dd")}
 ENDS_OPEN |= {name: {"td", "th"} for name in ("td", "th")}
 
 
-def _is_apart(tag: str, attributes: str) -> bool:
+def _apartness(tag: str, attributes: str) -> int:
     if tag in APART:
-        return True
+        return FORM if tag == "form" else SURELY
     if tag in NEVER_APART or "=" not in attributes:
-        return False
-    words = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    return not APART_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+        return 0
+    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
+    words = APART_WORDS.intersection(re.split(r"[^a-z]+", names))
+    # "has-comments" names what an element holds, not what it is.
+    held = set(re.findall(r"\b(?:has|with|no)[-_]([a-z]+)", names))
+    return LIKELY if words & READER_WORDS - held else MAYBE if words else 0
+
+
+def _left_out(parents: list[int], tags: list[str], apart: list[int], blocks: list[tuple[int, str, int]]) -> list[bool]:
+    """Whether each element is left out, with all that it holds.
+
+    Text outside paragraphs counts only on pages without any, and only for
+    forms: an advertisement is often longer than a short article.
+    """
+    surest = list(apart)
+    for node in range(1, len(parents)):
+        surest[node] = max(apart[node], surest[parents[node]])
+    plain, limit = [0] * len(parents), SURELY
+    for limit, holders in ((LIKELY, {"p"}), (SURELY, {"p"}), (MAYBE, set(tags))):
+        for node, text, in_links in blocks:
+            if surest[node] < limit and tags[node] in holders:
+                plain[node] += max(0, len(text) - in_links)
+        if any(plain):
+            break
+    for node in range(len(parents) - 1, 0, -1):
+        plain[parents[node]] += plain[node]
+    out = [False] * len(parents)
+    for node in range(1, len(parents)):
+        out[node] = out[parents[node]] or apart[node] > 0 and (apart[node] >= limit or 2 * plain[node] <= plain[0])
+    return out
 
 
 def main_text(html: str) -> str:
     """The article's text: blocks in page order joined by one space; empty if there is none."""
-    parents, tags = [0], ["html"]
-    characters, linked, points = [0], [0], [0.0]
-    blocks: list[tuple[int, str]] = []
-    open_nodes, apart_from, links = [0], 0, 0
+    parents, tags, apart = [0], ["html"], [0]
+    blocks: list[tuple[int, str, int]] = []
+    open_nodes, hidden_from, links = [0], 0, 0
     pieces: list[str] = []
     in_links, at = 0, 0
 
@@ -70,32 +104,18 @@ def main_text(html: str) -> str:
         pieces.clear()
         if text:
             node = next(n for n in reversed(open_nodes) if tags[n] not in INLINE)
-            blocks.append((node, text))
-            earned = 1 + text.count(",") + min(len(text) / 100, 3)
-            holder, share = (parents[node] if tags[node] in ("p", "pre", "h1", "h2", "h3", "li") else node), 1.0
-            level = node
-            while True:
-                characters[level] += len(text)
-                linked[level] += min(in_links, len(text))
-                if level == 0:
-                    break
-                level = parents[level]
-            for depth in range(1, 6):
-                points[holder] += earned * share
-                if holder == 0:
-                    break
-                holder, share = parents[holder], 1 / (2 * depth)
+            blocks.append((node, text, in_links))
         in_links = 0
 
     def close_down_to(depth: int) -> None:
-        nonlocal apart_from, links
+        nonlocal hidden_from, links
         links -= sum(tags[n] == "a" for n in open_nodes[depth:])
         del open_nodes[depth:]
-        if apart_from >= len(open_nodes):
-            apart_from = 0
+        if hidden_from >= len(open_nodes):
+            hidden_from = 0
 
     for token in TOKEN.finditer(html):
-        if at < token.start() and not apart_from:
+        if at < token.start() and not hidden_from:
             pieces.append(html[at : token.start()])
             in_links += (token.start() - at) * (links > 0)
         at = token.end()
@@ -123,30 +143,54 @@ def main_text(html: str) -> str:
                     break
         parents.append(open_nodes[-1])
         tags.append(tag)
-        characters.append(0)
-        linked.append(0)
-        points.append(0.0)
+        apart.append(_apartness(tag, token["attributes"]))
         open_nodes.append(len(tags) - 1)
         links += tag == "a"
-        if not apart_from and _is_apart(tag, token["attributes"]):
-            apart_from = len(open_nodes) - 1
-    if at < len(html) and not apart_from:
+        # Inside a line of text there is no block to judge later.
+        if not hidden_from and tag in INLINE and apart[-1]:
+            hidden_from = len(open_nodes) - 1
+    if at < len(html) and not hidden_from:
         pieces.append(html[at:])
     end_block()
+    out = _left_out(parents, tags, apart, blocks)
+    blocks = [block for block in blocks if not out[block[0]]]
     if not blocks:
         return ""
 
+    characters, linked, points = [0] * len(tags), [0] * len(tags), [0.0] * len(tags)
+    for node, text, in_links in blocks:
+        earned = 1 + text.count(",") + min(len(text) / 100, 3)
+        holder, share = (parents[node] if tags[node] in ("p", "pre", "h1", "h2", "h3", "li") else node), 1.0
+        level = node
+        while True:
+            characters[level] += len(text)
+            linked[level] += min(in_links, len(text))
+            if level == 0:
+                break
+            level = parents[level]
+        for depth in range(1, 6):
+            points[holder] += earned * share
+            if holder == 0:
+                break
+            holder, share = parents[holder], 1 / (2 * depth)
     value = [p * (1 - part / max(1, whole)) for p, part, whole in zip(points, linked, characters, strict=True)]
     best = max(range(len(value)), key=value.__getitem__)
     keep = [False] * len(tags)
     keep[best] = True
+    around = [best]
+    while around[-1]:
+        around.append(parents[around[-1]])
+    for name in ("article", "main"):
+        if whole := [node for node in around if tags[node] == name]:
+            keep[whole[-1]] = True
+            break
     for node in range(1, len(tags)):
         if keep[parents[node]] and parents[node] != node:
             keep[node] = True
         elif best and node != best and parents[node] == parents[best]:
             plain = linked[node] < characters[node] / 4
             keep[node] = plain and (value[node] >= max(10, value[best] / 5) or tags[node] == "p" and characters[node] > 80)
-    return " ".join(text for node, text in blocks if keep[node])
+    return " ".join(text for node, text, _ in blocks if keep[node])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
