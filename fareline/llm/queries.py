@@ -16,6 +16,7 @@ from fareline.llm.embedding_links import similar_embeddings
 from fareline.llm.html_text import extract_main_text
 from fareline.llm.jaccard_groups import similar_documents
 from fareline.llm.language import predict_language, train_language
+from fareline.llm.lexical_search import search_documents
 from fareline.llm.line_dedup import drop_repeated_lines, line_keep_bitmaps
 from fareline.llm.packing import pack_pieces, token_pieces
 from fareline.llm.passages import shared_passages
@@ -118,3 +119,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier document."""
     return shared_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return search_documents(docs, _table(spark, data_dir, "benchmark"), k=50)
