@@ -26,7 +26,7 @@ from fareline.operators import models
 from fareline.operators import quality as q
 from fareline.operators.parsing import parse_columns
 from fareline.operators.responses import json_to_rows as _json_to_rows
-from fareline.plans import build
+from fareline.plans import build, deliveries
 from fareline.schema import ACCOUNT_SCHEMA, STAGING_SCHEMA
 from fareline.session import work_path
 from fareline.sources import layout
@@ -558,6 +558,20 @@ WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL AND dropped > picked
 GROUP BY pickup_zone, dropoff_zone
 """
 
+
+def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the delivered files and report each one's outcome."""
+    base = work_path(spark, "ingest_deliveries", data_dir)
+    files = spark.read.parquet(table_path(data_dir, "delivered_files"))
+    return deliveries.ingest_deliveries(spark, files, f"{base}/raw_files", f"{base}/bronze", f"{base}/raw_table")
+
+
+def landed_schema_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column names and types of each landed delivery, to spot drifting files."""
+    base = work_path(spark, "landed_schema_by_month", data_dir)
+    return deliveries.land_deliveries(spark, spark.read.parquet(table_path(data_dir, "delivered_files")), f"{base}/raw_files")
+
+
 MATERIALIZE_SQL = STAGING_ROWS_SQL
 WRITE_PARTITIONED_SQL = STAGING_ROWS_SQL
 WRITE_CLUSTERED_SQL = STAGING_ROWS_SQL

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.schema import BATCH_MONTH, RAW_STORAGE_COLUMNS
+from fareline.sources.folders import own_folder
 from fareline.sources.months import FILE_MONTH_REGEX, batch_month, join_path, month_file, parse_month
-from fareline.sources.tables import ensure_compatible, write_months
+from fareline.sources.tables import ensure_compatible, stored_schema, write_months
 
 
 def raw_parquet_path(prefix: str, year: int, month: int) -> str:
@@ -22,10 +23,17 @@ def write_raw_parquet(trips: DataFrame, prefix: str, year: int, month: int) -> s
     """Land a month's rows unchanged under its fixed name and return the path.
 
     The name depends only on the month, so a rerun replaces the earlier
-    landing instead of adding a second copy.
+    landing instead of adding a second copy.  The new rows are first stored
+    beside it: input that cannot be read leaves the earlier landing as it was.
     """
-    path = raw_parquet_path(prefix, year, month)
-    trips.write.mode("overwrite").parquet(path)
+    path, spark = raw_parquet_path(prefix, year, month), trips.sparkSession
+    if stored_schema(spark, path) is None:
+        trips.write.mode("overwrite").parquet(path)
+        return path
+    with own_folder(spark, prefix) as folder:
+        staged = join_path(folder, "month")
+        trips.write.parquet(staged)
+        spark.read.schema(trips.schema).parquet(staged).write.mode("overwrite").parquet(path)
     return path
 
 
