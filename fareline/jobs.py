@@ -27,6 +27,7 @@ from fareline.operators import quality as q
 from fareline.operators.parsing import parse_columns
 from fareline.operators.responses import json_to_rows as _json_to_rows
 from fareline.plans import build, deliveries
+from fareline.plans import facts as trip_facts
 from fareline.schema import ACCOUNT_SCHEMA, STAGING_SCHEMA
 from fareline.session import work_path
 from fareline.sources import layout
@@ -572,6 +573,12 @@ def landed_schema_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.land_deliveries(spark, spark.read.parquet(table_path(data_dir, "delivered_files")), f"{base}/raw_files")
 
 
+def build_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fully typed trip table; rows with unreadable text are quarantined beside it."""
+    base = work_path(spark, "build_trip_facts", data_dir)
+    return trip_facts.build_trip_facts(spark, raw_trips(spark, data_dir), f"{base}/facts", f"{base}/quarantine")
+
+
 MATERIALIZE_SQL = STAGING_ROWS_SQL
 WRITE_PARTITIONED_SQL = STAGING_ROWS_SQL
 WRITE_CLUSTERED_SQL = STAGING_ROWS_SQL

@@ -80,6 +80,17 @@ def check_not_null(df: DataFrame, column: str, computed: bool = False) -> DataFr
     return keep_rows(df, not_null_violation(column), computed)
 
 
+def check_relationships(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Rows of ``child``, whole, whose ``column`` matches no ``parent_column``.
+
+    A NULL key passes.  NULLs and repeats among the parent's keys make no
+    difference.  In an anti-join only the child's side can be skewed, and
+    adaptive execution splits a key that many of its rows share.
+    """
+    keys = parent.select(F.col(parent_column).alias("__parent_key"))
+    return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("__parent_key"), "left_anti")
+
+
 @dataclass(frozen=True)
 class CompactKey:
     """An exact, invertible and smaller encoding of a key for grouping."""

@@ -36,32 +36,44 @@ def write_partitioned(
     path: str,
     partition_column: str = "pickup_date",
     cluster_columns: Sequence[str] = (),
+    replace: str = "table",
 ) -> None:
-    """Replace the table at ``path`` with one directory per ``partition_column`` value.
+    """Write one directory per ``partition_column`` value at ``path``; NULL gets one of its own.
 
-    NULL values get a directory of their own.  The rows are first
-    rebalanced on the partition column: with adaptive execution Spark
+    The whole table is replaced, or with ``replace="days"`` only the values that ``df``
+    holds: the files of all others stay as they are.
+    """
+    if replace not in ("table", "days"):
+        raise ValueError(f"replace must be 'table' or 'days', got {replace!r}")
+    # Set either way, so that the session's default does not matter.
+    overwritten = "static" if replace == "table" else "dynamic"
+    day_layout(df, partition_column, cluster_columns).write.mode("overwrite").option(
+        "partitionOverwriteMode", overwritten
+    ).partitionBy(partition_column).parquet(path)
+
+
+def day_layout(df: DataFrame, partition_column: str, cluster_columns: Sequence[str]) -> DataFrame:
+    """Arrange rows for a write partitioned by ``partition_column``.
+
+    The rows are first rebalanced on the partition column: with adaptive execution Spark
     splits an oversized day (such as a stuck-clock day) over several tasks
     and merges small days, so no task holds a skewed day and the number of
     files stays proportional to the data.  Within each task the rows are
     sorted by the partition column and then ``cluster_columns``, so every
     written file keeps each cluster's rows together.
     """
-    laid_out = df.hint("rebalance", partition_column).sortWithinPartitions(
-        partition_column, *cluster_columns
-    )
-    # Static overwrite: the whole table is replaced even if the session
-    # defaults to dynamic partition overwrite.
-    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        partition_column
-    ).parquet(path)
+    return df.hint("rebalance", partition_column).sortWithinPartitions(partition_column, *cluster_columns)
 
 
 def write_clustered(
-    df: DataFrame, path: str, partition_column: str = "pickup_date", cluster_columns: Sequence[str] = ("vendor_id",)
+    df: DataFrame,
+    path: str,
+    partition_column: str = "pickup_date",
+    cluster_columns: Sequence[str] = ("vendor_id",),
+    replace: str = "table",
 ) -> None:
     """Day partitions whose files keep each vendor's rows contiguous."""
-    write_partitioned(df, path, partition_column, cluster_columns)
+    write_partitioned(df, path, partition_column, cluster_columns, replace)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

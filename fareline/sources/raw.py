@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,13 @@ def read_landed(spark: SparkSession, prefix: str, year: int, month: int) -> Data
     return spark.read.parquet(raw_parquet_path(prefix, year, month))
 
 
+def landed_months(spark: SparkSession, prefix: str) -> list[str]:
+    """The months landed below ``prefix``, in order, from the names of their files."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(join_path(prefix, "yellow_tripdata_*.parquet"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(re.search(FILE_MONTH_REGEX, status.getPath().getName()).group(1) for status in found)
+
+
 def read_landed_months(spark: SparkSession, prefix: str, months: Sequence[str], schema: T.StructType) -> DataFrame:
     """The rows landed for several months in one scan, each with its ``batch_month``.
 
