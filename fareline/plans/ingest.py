@@ -17,6 +17,8 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +66,9 @@ def _same_shape(batches: dict[str, DataFrame], what: str) -> None:
 # Monthly header reads and landing jobs submitted at the same time.
 PARALLEL_LANDINGS = 4
 
+# Error condition of a line with more or fewer fields than its header.
+DAMAGED_RECORD = "MALFORMED_RECORD_IN_PARSING"
+
 
 def _ingest(
     spark: SparkSession,
@@ -72,6 +77,7 @@ def _ingest(
     mode: str,
     multi_line: bool = False,
     parallel_landings: int = PARALLEL_LANDINGS,
+    skip_damaged: bool = False,
 ) -> list[MonthCounts]:
     # Read every file's header first (binding columns by name needs one small
     # job per file, run a few at a time): a bad month, a missing file or a
@@ -96,14 +102,22 @@ def _ingest(
     # Land each month under its fixed name, counting the rows read.  Each
     # month needs its own output path, hence its own job; the jobs are
     # independent, so a few are submitted at once to keep the cluster busy.
-    def land(month: str) -> int:
+    def land(month: str) -> int | None:
         year, mon = parse_month(month)
         seen = Observation(f"read_{month}")
-        write_raw_parquet(files[month].observe(seen, F.count(F.lit(1)).alias("rows")), paths.raw_prefix, year, mon)
+        try:
+            write_raw_parquet(files[month].observe(seen, F.count(F.lit(1)).alias("rows")), paths.raw_prefix, year, mon)
+        except (PySparkException, Py4JJavaError) as error:
+            if skip_damaged and DAMAGED_RECORD in str(error):
+                return None
+            raise
         return int(seen.get.get("rows", 0))
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
         rows_read = dict(zip(months, pool.map(land, months)))
+    months = [m for m in months if rows_read[m] is not None]
+    if not months:
+        return []
 
     # Bronze and the raw table for all months, one job each, from the landings.
     landed = read_landed_months(spark, paths.raw_prefix, months, sample.schema)
@@ -154,6 +168,14 @@ def ingest_month(
     return _report(spark, _ingest(spark, paths, [batch_month(year, month)], mode, multi_line))
 
 
+def ingest_readable_months(spark: SparkSession, paths: IngestPaths, months: list[str]) -> list[str]:
+    """Replace the given months and return those ingested.
+
+    A month whose file is damaged is left out; its landing and tables stay as they are.
+    """
+    return [counts.batch_month for counts in _ingest(spark, paths, months, "replace_month", skip_damaged=True)]
+
+
 def backfill_months(
     spark: SparkSession,
     paths: IngestPaths,

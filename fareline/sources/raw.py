@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.schema import BATCH_MONTH, RAW_STORAGE_COLUMNS
-from fareline.sources.folders import own_folder
+from fareline.sources.folders import own_folder, path_exists
 from fareline.sources.months import FILE_MONTH_REGEX, batch_month, join_path, month_file, parse_month
-from fareline.sources.tables import ensure_compatible, stored_schema, write_months
+from fareline.sources.tables import ensure_compatible, write_months
 
 
 def raw_parquet_path(prefix: str, year: int, month: int) -> str:
@@ -28,7 +28,7 @@ def write_raw_parquet(trips: DataFrame, prefix: str, year: int, month: int) -> s
     beside it: input that cannot be read leaves the earlier landing as it was.
     """
     path, spark = raw_parquet_path(prefix, year, month), trips.sparkSession
-    if stored_schema(spark, path) is None:
+    if not path_exists(spark, path):
         trips.write.mode("overwrite").parquet(path)
         return path
     with own_folder(spark, prefix) as folder:
@@ -44,10 +44,10 @@ def read_landed(spark: SparkSession, prefix: str, year: int, month: int) -> Data
 
 
 def landed_months(spark: SparkSession, prefix: str) -> list[str]:
-    """The months landed below ``prefix``, in order, from the names of their files."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(join_path(prefix, "yellow_tripdata_*.parquet"))
+    """The months whose landing below ``prefix`` is complete, in order, from the names of their files."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(join_path(prefix, "yellow_tripdata_*.parquet/_SUCCESS"))
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return sorted(re.search(FILE_MONTH_REGEX, status.getPath().getName()).group(1) for status in found)
+    return sorted(re.search(FILE_MONTH_REGEX, status.getPath().getParent().getName()).group(1) for status in found)
 
 
 def read_landed_months(spark: SparkSession, prefix: str, months: Sequence[str], schema: T.StructType) -> DataFrame:

@@ -24,7 +24,7 @@ from fareline.sources.months import FILE_MONTH_REGEX
 from fareline.sources.tables import stored_schema, written_by_stream
 
 
-def _run_available(writer, timeout_seconds: float | None) -> None:
+def run_available(writer, timeout_seconds: float | None) -> None:
     query = writer.trigger(availableNow=True).start()
     finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
     if finished is False:
@@ -73,7 +73,7 @@ def consume_new_files(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    _run_available(writer, timeout_seconds)
+    run_available(writer, timeout_seconds)
     return read_delimited(spark, outbox, output_schema or schema)
 
 
@@ -118,5 +118,5 @@ def stream_trips_to_bronze(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    _run_available(writer, timeout_seconds)
+    run_available(writer, timeout_seconds)
     return read_bronze(spark, bronze_path, with_month=True)
