@@ -4,8 +4,8 @@ For unit vectors, a cosine of at least ``t`` means a squared distance of at
 most ``2 - 2t``.  The vectors are rotated at random and split into blocks.  If
 the distances of a pair kept above their proportional share in every block,
 the total would exceed the budget, so every similar pair is within its share in
-at least one block.  Each block is range-joined on a grid over its first
-coordinates, and pairs within the block's share are verified in full.
+at least one block.  Tasks compare the vectors tile by tile: each block is joined
+under its share of the budget, and the union of the candidates is verified in full.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from fareline.llm.graph import connected_components
 from fareline.llm.workspace import Workspace
 
-# Vectors of one grid cell that a task compares with one another.
-CELL_MEMBERS = 4000
-# Room for rounding in the block distances; verification is exact.
-SLACK = 1e-6
+# Vectors of a tile.
+TILE = 8192
+# Vectors of a tile that are compared with another tile at the same time.
+ROWS_AT_ONCE = 256
+# Room for rounding in the block distances, which are single precision; verification is not.
+SLACK = 1e-5
 
 
 def rotation(dimensions: int) -> np.ndarray:
@@ -56,66 +58,39 @@ def _unit(packed: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _grid_cells(cosine: float, blocks: int, grid: int):
-    """Send every vector to the cells where it may meet a neighbour, once per block."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.array([len(v.as_buffer()) // 8 for v in batch.column("vector")])
-            for dimensions in np.unique(sizes).tolist():
-                rows = np.flatnonzero(sizes == dimensions)
-                part = batch.take(pa.array(rows))
-                turned = _unit(part.column("vector")) @ rotation(dimensions)
-                edges = block_edges(dimensions, blocks)
-                for block, (start, end) in enumerate(itertools.pairwise(edges)):
-                    reach = np.sqrt((2 - 2 * cosine) * (end - start) / dimensions) + SLACK
-                    near = turned[:, start : min(end, start + grid)]
-                    home, onward = np.floor(near / (2 * reach)), np.floor((near + reach) / (2 * reach))
-                    for steps in itertools.product((False, True), repeat=near.shape[1]):
-                        there = np.flatnonzero(((onward > home) | ~np.array(steps)).all(axis=1))
-                        cells = np.where(steps, onward, home)[there].astype(np.int64)
-                        names = [f"{dimensions}/{block}/" + "/".join(map(str, cell)) for cell in cells.tolist()]
-                        chosen = part.take(pa.array(there))
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(names, pa.string()), chosen.column("node"), chosen.column("copies"), chosen.column("vector")],
-                            ["cell", "node", "copies", "vector"],
-                        )
-
-    return scan
-
-
-def _verify(cosine: float, blocks: int, grid: int):
-    """Links within one cell, each counted only in the pair's first block and its own cell."""
+def _augmented(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables whose matrix product holds the squared distances between the rows of ``part``."""
+    squares, ones = (part**2).sum(axis=1, keepdims=True), np.ones((len(part), 1))
+    return np.hstack([-2 * part, squares, ones]).astype(np.float32), np.hstack([part, ones, squares]).astype(np.float32)
+
+
+def _join_tiles(cosine: float, blocks: int):
+    """Links between two tiles of vectors, or within one."""
 
     def links(rows: pa.Table) -> pa.Table:
-        cell = rows["cell"][0].as_py().split("/")
-        dimensions, block, place = int(cell[0]), int(cell[1]), np.array(cell[2:], dtype=float)
         unit = _unit(rows["vector"].combine_chunks())
-        turned = unit @ rotation(dimensions)
-        edges = block_edges(dimensions, blocks)
-        shares = (2 - 2 * cosine) * np.diff(edges) / dimensions + SLACK
-        start, end = edges[block], edges[block + 1]
-        home = np.floor(turned[:, start : min(end, start + grid)] / (2 * (np.sqrt(shares[block] - SLACK) + SLACK)))
         nodes, copies, sides = (rows[c].to_numpy() for c in ("node", "copies", "side"))
-        inside = turned[:, start:end].astype(np.float32)
-        lengths = (inside**2).sum(axis=1)
+        turned, edges = unit @ rotation(unit.shape[1]), block_edges(unit.shape[1], blocks)
+        budgets = (2 - 2 * cosine) * np.diff(edges) / unit.shape[1] + SLACK
+        tables = [_augmented(turned[:, start:end]) for start, end in itertools.pairwise(edges)]
+        ones, others = np.flatnonzero(sides != 2), np.flatnonzero(sides != 1)
+        within = not sides.any()
+        tables = [(own[ones], other[others]) for own, other in tables]
         linked, roots = np.zeros(len(nodes), dtype=np.int64), np.arange(len(nodes))
-        for at in range(0, len(nodes), 256):
-            part = slice(at, at + 256)
-            distance = lengths[part, None] + lengths - 2 * inside[part] @ inside.T
-            left, right = np.nonzero(distance <= shares[block] + 1e-5)
-            left += at
-            wanted = (left < right) & ((sides[left] == 0) | (sides[left] != sides[right]))
-            left, right = left[wanted], right[wanted]
-            wanted = (np.maximum(home[left], home[right]) == place).all(axis=1)
-            left, right = left[wanted], right[wanted]
+        for at in range(0, len(ones), ROWS_AT_ONCE):
+            # A tile is compared with itself above the diagonal only.
+            after = at if within else 0
+            near = np.zeros((min(ROWS_AT_ONCE, len(ones) - at), len(others) - after), bool)
+            for (own, other), budget in zip(tables, budgets, strict=True):
+                near |= own[at : at + ROWS_AT_ONCE] @ other[after:].T <= budget
+            left, right = np.nonzero(near)
+            left, right = ones[left + at], others[right + after]
+            if within:
+                left, right = left[left < right], right[left < right]
             for few in range(0, len(left), 100_000):
                 a, b = left[few : few + 100_000], right[few : few + 100_000]
-                near = np.einsum("ij,ij->i", unit[a], unit[b]) >= cosine
-                a, b = a[near], b[near]
-                apart = np.add.reduceat((turned[a] - turned[b]) ** 2, edges[:-1], axis=1) if len(a) else np.zeros((0, len(shares)))
-                first = (apart <= shares).argmax(axis=1) == block
-                a, b = a[first], b[first]
+                similar = np.einsum("ij,ij->i", unit[a], unit[b]) >= cosine
+                a, b = a[similar], b[similar]
                 np.add.at(linked, a, copies[b])
                 np.add.at(linked, b, copies[a])
                 while len(a):
@@ -135,13 +110,16 @@ def _verify(cosine: float, blocks: int, grid: int):
     return links
 
 
-def similar_embeddings(vectors: DataFrame, cosine: float = 0.95, blocks: int = 4, grid: int = 2) -> DataFrame:
+def similar_embeddings(vectors: DataFrame, cosine: float = 0.95, blocks: int = 4) -> DataFrame:
     """One row ``(vec_id, n_links, component_id)`` per vector.
 
     ``n_links`` counts the other vectors whose cosine with this one is at
     least ``cosine``; the component is the smallest id reachable over links.
     Vectors that are null, empty or zero, or that hold a null, infinite or NaN
     component, are linked with nothing, as are vectors of different lengths.
+
+    Equal vectors are compared once.  The comparisons grow with the square of the
+    number of different vectors: the shares leave no room to tell evenly spread ones apart sooner.
     """
     work = Workspace(vectors.sparkSession, "similar-embeddings")
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
@@ -149,17 +127,17 @@ def similar_embeddings(vectors: DataFrame, cosine: float = 0.95, blocks: int = 4
     nodes = work.table(
         usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "nodes"
     )
-    cells = work.table(nodes.mapInArrow(_grid_cells(cosine, blocks, grid), "cell string, node bigint, copies bigint, vector binary"), "cells")
-    parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL_MEMBERS).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    side = F.when(F.col("part") == F.col("other"), 0).when(F.col("part") < F.col("other"), 1).otherwise(2)
+    sizes = nodes.withColumn("size", F.octet_length("vector"))
+    tiles = F.broadcast(sizes.groupBy("size").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")))
+    tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
+    side = F.when(F.col("tile") == F.col("other"), 0).when(F.col("tile") < F.col("other"), 1).otherwise(2)
     links = (
-        cells.join(parts, "cell")
-        .withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), side.alias("side"), "node", "copies", "vector")
-        .groupBy("cell", "low", "high")
-        .applyInArrow(_verify(cosine, blocks, grid), "node bigint, root bigint, linked bigint")
+        sizes.join(tiles, "size")
+        .withColumn("tile", tile)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .select("size", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), side.alias("side"), "node", "copies", "vector")
+        .groupBy("size", "low", "high")
+        .applyInArrow(_join_tiles(cosine, blocks), "node bigint, root bigint, linked bigint")
     )
     links = work.table(links, "links")
     found = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")), work, "components")
