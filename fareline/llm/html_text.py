@@ -4,8 +4,8 @@ Every block of text earns points for its length and its commas and passes them
 to its ancestors: in full to its parent, half to the next one and less further
 up.  Each element's points are discounted by the share of its text that lies
 inside links.  The element with the most points is the article, or the
-``<article>`` or ``<main>`` around it; siblings that score nearly as well, or
-hold a long run of plain text, are kept with it.
+``<article>`` or ``<main>`` around it; its siblings are kept with it, but for
+those that are mostly links.
 
 Menus, forms, comments and the like are left out.  Names can mislead, so a form
 or an element named like one is kept if it holds most of the page's paragraphs.
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -188,8 +188,7 @@ def main_text(html: str) -> str:
         if keep[parents[node]] and parents[node] != node:
             keep[node] = True
         elif best and node != best and parents[node] == parents[best]:
-            plain = linked[node] < characters[node] / 4
-            keep[node] = plain and (value[node] >= max(10, value[best] / 5) or tags[node] == "p" and characters[node] > 80)
+            keep[node] = tags[node] == "p" or linked[node] <= characters[node] / 2
     return " ".join(text for node, text, _ in blocks if keep[node])
 
 
