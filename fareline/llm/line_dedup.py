@@ -141,11 +141,13 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     case.  A line of at least ``min_chars`` characters found in at least
     ``min_docs`` documents stays only in the document with the largest id, with
     all its occurrences there.  Null and empty texts have no such line.  A row
-    repeated with the same id counts as one document.
+    repeated with the same id counts as one document, and one without an id is neither
+    counted nor marked.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "line-dedup")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    named = docs.where("doc_id is not null")
+    texts = named.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     occurrences = work.table(texts.mapInArrow(_occurrences(min_chars), OCCURRENCE_SCHEMA), "occurrences")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = work.table(
