@@ -89,6 +89,35 @@ def _feature_rows(features: np.ndarray):
     return scan
 
 
+def _chosen(n_toxic: int, n_unlabelled: int, prior: float, limit: int):
+    """The features chosen from all tasks' counts, as one packed array."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((2, 1 << GRAM_BITS), np.int64)
+        for batch in batches:
+            for total, column in zip(totals, batch.columns, strict=True):
+                for counts in column:
+                    total += np.frombuffer(counts.as_buffer(), np.uint16)
+        yield pa.RecordBatch.from_arrays([pa.array([choose_features(*totals, n_toxic, n_unlabelled, prior, limit).tobytes()])], ["features"])
+
+    return choose
+
+
+def _fitted(n_features: int, prior: float):
+    """The weights fitted to all texts' features, as one packed array, and the bias."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = pa.schema([("positive", pa.bool_()), ("features", pa.list_(pa.int32()))])
+        found = pa.Table.from_batches(list(batches), kinds).combine_chunks()
+        positive = found["positive"].to_numpy().astype(bool)
+        lists = found["features"].combine_chunks()
+        rows = np.repeat(np.arange(len(found)), lists.value_lengths().to_numpy())
+        weights, bias = fit_weights(positive, rows, lists.flatten().to_numpy().astype(np.int64), n_features, prior)
+        yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()]), pa.array([bias])], ["weights", "bias"])
+
+    return fit
+
+
 def choose_features(
     toxic: np.ndarray, unlabelled: np.ndarray, n_toxic: int, n_unlabelled: int, prior: float, limit: int
 ) -> np.ndarray:
@@ -127,7 +156,7 @@ def fit_weights(
         corrected = np.where(positive, -prior * steepness / n_p, steepness / n_u)
         if negative_risk > 0:  # below zero it is clamped and has no slope
             slope += corrected
-        gradient = np.bincount(features, slope[rows], n_features + 2)
+        gradient = np.bincount(features, slope[rows], n_features + 2) + 0.0  # an empty count is whole numbers
         gradient[-1] = slope.sum()
         gradient[:-1] += 1e-5 * weights[:-1]
         first = 0.9 * first + 0.1 * gradient
@@ -167,17 +196,13 @@ def train_toxicity(
     sample = work.table(positive.unionByName(unlabelled).repartition(8), "sample").select("positive", "text")
     size = sample.agg(F.count_if("positive").alias("toxic"), F.count_if(~F.col("positive")).alias("rest")).first()
 
-    toxic, rest = (np.zeros(1 << GRAM_BITS, np.int64) for _ in range(2))
-    for counts in sample.mapInArrow(_count_grams, "toxic binary, unlabelled binary").collect():
-        toxic += np.frombuffer(counts["toxic"], np.uint16)
-        rest += np.frombuffer(counts["unlabelled"], np.uint16)
-    features = choose_features(toxic, rest, size["toxic"], size["rest"], prior, max_features)
-
-    found = sample.mapInArrow(_feature_rows(features), "positive boolean, features array<int>").collect()
-    marks_found = np.array([r["positive"] for r in found], dtype=bool)
-    rows = np.repeat(np.arange(len(found)), [len(r["features"]) for r in found])
-    used = np.array([f for r in found for f in r["features"]], dtype=np.int64)
-    weights, bias = fit_weights(marks_found, rows, used, int(features.max()), prior)
+    # One task puts the parts together, so that the driver holds the model only.
+    counts = sample.mapInArrow(_count_grams, "toxic binary, unlabelled binary").repartition(1)
+    packed = counts.mapInArrow(_chosen(size["toxic"], size["rest"], prior, max_features), "features binary").first()["features"]
+    features = np.frombuffer(packed, np.int32)
+    found = sample.mapInArrow(_feature_rows(features), "positive boolean, features array<int>").repartition(1)
+    fitted = found.mapInArrow(_fitted(int(features.max()), prior), "weights binary, bias double").first()
+    weights, bias = np.frombuffer(fitted["weights"], np.float64), fitted["bias"]
     return ToxicityModel(features, weights, bias)
 
 
