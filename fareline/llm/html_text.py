@@ -4,8 +4,8 @@ Every block of text earns points for its length and its commas and passes them
 to its ancestors: in full to its parent, half to the next one and less further
 up.  Each element's points are discounted by the share of its text that lies
 inside links.  The element with the most points is the article, or the
-``<article>`` or ``<main>`` around it; its siblings are kept with it, but for
-those that are mostly links.
+``<article>`` or ``<main>`` around it.  Without these marks its siblings belong to it,
+but for those that are mostly links; beside a marked article, only those that score nearly as well do.
 
 Menus, forms, comments and the like are left out.  Names can mislead, so a form
 or an element named like one is kept if it holds most of the page's paragraphs.
@@ -177,18 +177,21 @@ def main_text(html: str) -> str:
     best = max(range(len(value)), key=value.__getitem__)
     keep = [False] * len(tags)
     keep[best] = True
-    around = [best]
+    around, marked = [best], False
     while around[-1]:
         around.append(parents[around[-1]])
     for name in ("article", "main"):
         if whole := [node for node in around if tags[node] == name]:
-            keep[whole[-1]] = True
+            keep[whole[-1]] = marked = True
             break
     for node in range(1, len(tags)):
         if keep[parents[node]] and parents[node] != node:
             keep[node] = True
         elif best and node != best and parents[node] == parents[best]:
-            keep[node] = tags[node] == "p" or linked[node] <= characters[node] / 2
+            if marked:  # what lies beside a marked article must be nearly as good
+                keep[node] = linked[node] < characters[node] / 4 and value[node] >= max(10, value[best] / 5)
+            else:
+                keep[node] = tags[node] == "p" or linked[node] <= characters[node] / 2
     return " ".join(text for node, text, _ in blocks if keep[node])
 
 
