@@ -27,11 +27,13 @@ EXPONENT_TEXT = 18
 def exact_decimal(text: Column, digits: int) -> Column:
     """``decimal(38, digits)`` of number text with no more than ``digits`` decimals, not counting zeros; else NULL."""
     kind = T.DecimalType(38, digits)
-    plain = text.rlike(rf"^[+-]?(?=\.?[0-9])[0-9]*(\.[0-9]{{0,{digits}}}0*)?$")
+    shape = rf"^[+-]?(?=\.?[0-9])[0-9]*(\.[0-9]{{0,{digits}}}0*)?$"
+    # Judged on its digits: comparing decimals of different scales would round tiny fractions away.
     fine = text.try_cast(T.DecimalType(38, 18))
     power = text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[eE][+-]?[0-9]+$") & (F.length(text) <= EXPONENT_TEXT)
-    held = (fine == F.round(fine, digits)) & ((fine != 0) | text.rlike("^[+-]?[0.]*[eE]"))
-    return F.when(plain | power & held, text.try_cast(kind))
+    held = power & (fine != 0) & fine.cast("string").rlike(shape)
+    zero = text.rlike(r"^[+-]?(?=\.?0)0*\.?0*[eE][+-]?[0-9]+$")
+    return F.when(zero, F.lit(0).cast(kind)).when(text.rlike(shape) | held, text.try_cast(kind))
 
 
 def finite_number(text: Column) -> Column:

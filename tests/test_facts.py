@@ -31,7 +31,7 @@ def value(column, text):
         return float(number) if abs(float(number)) < float("inf") else ...
     digits, limit = (2, Decimal(10) ** 16) if column in AMOUNT_COLUMNS else (0, Decimal(2) ** 63)
     whole = number.scaleb(digits) == number.scaleb(digits).to_integral_value() if abs(number) < Decimal(10) ** 20 else True
-    return number if whole and -limit <= number < limit else ...
+    return abs(number) if not number else number if whole and (-limit < number < limit or not digits and number == -limit) else ...
 
 
 def expected(rows):
@@ -69,7 +69,9 @@ def number_texts():
 
     made = [rng.choice(["", " ", "-", "+"]) + digits(4) + rng.choice(["", "."]) + digits(4) + "0" * rng.choice([0, 3, 20]) for _ in range(1500)]
     with_power = [f"{digits(3)}.{digits(3)}{rng.choice('eE')}{rng.choice(['', '-', '+'])}{rng.randint(0, 9)}" for _ in range(1500)]
-    return made + with_power + ["nan", "", " ", "1,5", "٣", "1e400", "9" * 19, "9" * 40, "-0.00", "1e-30", "0e-30", str(2**63), str(-(2**63))]
+    ends = ["", "-", "+"]
+    far = [f"{rng.choice(ends)}{digits(4)}{rng.choice(['', '.'])}{digits(4)}{rng.choice('eE')}{rng.choice(ends)}{rng.randint(0, 99)}" for _ in range(1500)]
+    return made + with_power + far + ["216.00000E-20", "00e78", "-.000000E46", "nan", "", " ", "1,5", "٣", "1e400", "9" * 19, "9" * 40, "-0.00", "1e-30", "0e-30", str(2**63), str(-(2**63))]
 
 
 def test_numbers_are_exact_or_faults(spark):
