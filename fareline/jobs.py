@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline import functions as fn
-from fareline.operators import accounts, audit
+from fareline.operators import accounts, audit, churn
 from fareline.operators import columns as cols
 from fareline.operators import freshness as fresh
 from fareline.operators import models
@@ -560,6 +560,33 @@ GROUP BY pickup_zone, dropoff_zone
 """
 
 
+def busiest_moment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most trips under way at once, to size the fleet."""
+    return models.busiest_moment_by_day(_scan_source(spark, raw_trips_path(data_dir)))
+
+
+BUSIEST_MOMENT_BY_DAY_SQL = f"""
+WITH trips AS (
+  SELECT * FROM (
+    SELECT {timestamp_sql("tpep_pickup_datetime")} AS picked, {timestamp_sql("tpep_dropoff_datetime")} AS dropped
+    FROM yellow_trips
+  ) AS t WHERE dropped > picked
+), moments AS (
+  SELECT DISTINCT picked AS moment FROM trips UNION SELECT date_trunc('day', picked) FROM trips
+), levels AS (
+  SELECT moment, (SELECT count(*) FROM trips WHERE picked <= moment) - (SELECT count(*) FROM trips WHERE dropped <= moment) AS level
+  FROM moments
+)
+SELECT moment::DATE AS trip_date, max(level) AS peak_trips, arg_max(moment, (level, -epoch(moment))) AS peak_at
+FROM levels GROUP BY trip_date
+"""
+
+
+def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's probability of leaving, learned from the other accounts."""
+    return churn.churn_scores(clean_accounts(spark, data_dir))
+
+
 def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivered files and report each one's outcome."""
     base = work_path(spark, "ingest_deliveries", data_dir)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions import coerce_int, coerce_timestamp, derive_date, parse_cents, surrogate_key
@@ -130,3 +130,42 @@ def zone_travel_times(raw: DataFrame) -> DataFrame:
         .groupBy("pickup_zone", "dropoff_zone")
         .agg(F.count("*").alias("trips"), F.median("seconds").alias("median_seconds"), F.median("fare").alias("median_fare"))
     )
+
+
+def busiest_moment_by_day(raw: DataFrame) -> DataFrame:
+    """Per pickup day, the most trips under way at one moment, and the day's first such moment.
+
+    A trip counts if both times parse and it ends after it began.  It is no longer under
+    way in the second in which it ends.  Trips begun on earlier days count until they end.
+
+    Changes in the number of trips are summed per second, which collapses stuck clocks
+    before the exchange, then run up within each day.  Only one row per day
+    enters the last window, which carries the trips still under way over to later days.
+    """
+    trips = raw.select(
+        coerce_timestamp("tpep_pickup_datetime").alias("picked"), coerce_timestamp("tpep_dropoff_datetime").alias("dropped")
+    ).where("dropped > picked")
+    midnight = F.col("picked").cast("date").cast("timestamp_ntz")
+
+    def change(moment, by: int, begun: int):
+        return F.struct(moment.alias("moment"), F.lit(by).alias("change"), F.lit(begun).alias("begun"))
+
+    changes = trips.select(F.inline(F.array(change(F.col("picked"), 1, 1), change(F.col("dropped"), -1, 0), change(midnight, 0, 0))))
+    moments = changes.groupBy("moment").agg(F.sum("change").alias("change"), F.sum("begun").alias("begun"))
+    day = F.col("moment").cast("date")
+    in_day = Window.partitionBy("trip_date").orderBy("moment")
+    carried = Window.orderBy("trip_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        moments.withColumn("trip_date", day)
+        .withColumn("level", F.sum("change").over(in_day))
+        .groupBy("trip_date")
+        .agg(
+            F.min(F.struct((-F.col("level")).alias("lowest"), F.col("moment"))).alias("peak"),
+            F.sum("change").alias("change"),
+            F.sum("begun").alias("begun"),
+        )
+        .withColumn("before", F.coalesce(F.sum("change").over(carried), F.lit(0)))
+    )
+    return days.where("begun > 0").select(
+        "trip_date", (F.col("before") - F.col("peak.lowest")).alias("peak_trips"), F.col("peak.moment").alias("peak_at")
+    )
