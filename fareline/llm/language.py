@@ -55,11 +55,13 @@ def train_language(
 ) -> LanguageModel:
     """Train on the ``text`` and ``lang`` of the given documents.
 
-    About ``texts_per_language`` texts of each language are used, chosen by a
-    hash of the text.  Rows without text, letters or language are not used.
+    About ``texts_per_language`` different texts of each language are used, chosen by a
+    hash of the text; a repeated text counts once.  Rows without text, letters or
+    language are not used.
     """
     usable = docs.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    texts = F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts")
+    sizes = {r["lang"]: max(1, r["texts"]) for r in usable.groupBy("lang").agg(texts).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((1 << GRAM_BITS, 0), np.float32))
     languages = sorted(sizes)
@@ -67,7 +69,7 @@ def train_language(
         [(name, min(1.0, texts_per_language / sizes[name])) for name in languages], "lang string, share double"
     )
     order = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000))
-    sample = usable.join(F.broadcast(shares), "lang").where(order < F.col("share") * 1_000_000)
+    sample = usable.join(F.broadcast(shares), "lang").where(order < F.col("share") * 1_000_000).select("lang", "text").distinct()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,7 +79,7 @@ def train_language(
                 packed = pa.array([bits.tobytes() for bits in np.packbits(seen, axis=1)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("lang").slice(row, end - row), packed], ["lang", "grams"])
 
-    rows = sample.select("lang", "text").mapInArrow(describe, "lang string, grams binary").collect()
+    rows = sample.mapInArrow(describe, "lang string, grams binary").collect()
     seen = np.unpackbits(np.array([np.frombuffer(r["grams"], np.uint8) for r in rows]), axis=1).astype(np.float32)
     seen /= np.sqrt(np.maximum(1, seen.sum(axis=1, keepdims=True)))
     marks = np.array([languages.index(r["lang"]) for r in rows])
