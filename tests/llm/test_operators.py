@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fareline.llm import packing
-from fareline.llm.decontamination import find_benchmark_items
+from fareline.llm.decontamination import Items, _word_products, find_benchmark_items, latent_space, latent_vectors
 from fareline.llm.embedding_links import similar_embeddings
 from fareline.llm.graph import connected_components
 from fareline.llm.html_text import extract_main_text, main_text
@@ -143,6 +143,29 @@ def test_benchmark_items_of_common_words_are_found_among_rare_words(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(5000 + i, i) for i, _ in items}
 
 
+def test_latent_space_rests_on_every_passage(spark):
+    """Words 200 to 299 stand in one of 60,000 passages each; the space has room for about half of their directions."""
+    items = Items([1], [np.arange(8, dtype=np.int32)], [np.arange(8, dtype=np.int32)], np.arange(300, dtype=np.uint64))
+    passages = spark.range(60_000).selectExpr("id as doc_id", "0L as start", "array(cast(if(id < 100, 200 + id, id % 200) as int), -1) as words")
+    basis = latent_space(passages, items, np.ones(300), 1.0, Workspace(spark, "test"), "products")
+    assert np.allclose(basis.T @ basis, np.eye(256), atol=1e-3)
+    assert (np.linalg.norm(basis[:200], axis=1) > 0.99).all()
+    assert (np.linalg.norm(basis[200:], axis=1) > 0.1).all()
+
+
+def test_word_products_add_up_to_the_passages_matrix(spark):
+    rng = np.random.default_rng(5)
+    passages = [rng.integers(-1, 40, 30).astype(np.int32) for _ in range(500)]
+    weights = rng.uniform(0.5, 3, 40)
+    rows = spark.createDataFrame([(i, 0, [int(w) for w in words]) for i, words in enumerate(passages)], "doc_id long, start long, words array<int>")
+    add = _word_products(weights, 2.0, 30)
+    total = np.zeros((40, 40))
+    for row in rows.select("words").mapInArrow(add, "word int, partners array<int>, products array<float>").collect():
+        total[row["word"], row["partners"]] += row["products"]
+    matrix, _ = latent_vectors(passages, weights, 2.0, np.eye(40, dtype=np.float32))
+    assert np.allclose(total + total.T, matrix.T @ matrix, rtol=1e-4)
+
+
 def test_shards_are_even_and_growth_moves_few_rows(spark):
     rows = spark.range(5003).selectExpr("id as doc_id", "'x' as shard")
     got = [{r["doc_id"]: (r["shard"], r["slot"]) for r in assign_shards(rows, "doc_id", n).collect()} for n in (16, 17)]
