@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.operators.models import to_bronze
 from fareline.schema import BATCH_MONTH, BRONZE_SCHEMA, BRONZE_SOURCE_COLUMNS, text_schema
 from fareline.sources.months import FILE_MONTH_REGEX, join_path
-from fareline.sources.tables import ensure_compatible, read_months_table, stored_schema, write_months
+from fareline.sources.tables import ensure_compatible, months_side_by_side, read_months_table, stored_schema, write_months
 
 
 def read_bronze(spark: SparkSession, bronze_path: str, with_month: bool = False) -> DataFrame:
@@ -50,7 +50,8 @@ def replay_bronze_from_raw(spark: SparkSession, raw_prefix: str, bronze_path: st
         .withColumn(BATCH_MONTH, F.regexp_extract(F.col("_metadata.file_path"), FILE_MONTH_REGEX, 1))
     )
     typed = to_bronze(landed, keep=[BATCH_MONTH])
-    typed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BATCH_MONTH).parquet(
-        bronze_path
-    )
+    with months_side_by_side(spark):
+        typed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BATCH_MONTH).parquet(
+            bronze_path
+        )
     return read_bronze(spark, bronze_path, with_month=True)

@@ -4,13 +4,14 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from fareline.plans.ingest import IngestPaths, backfill_months, ingest_month, ingest_row_counts
 from fareline.schema import TRIP_COLUMNS
 from fareline.sources.bronze import append_bronze, read_bronze, replay_bronze_from_raw
 from fareline.sources.monthly_csv import scan_monthly_csv
 from fareline.sources.raw import load_raw_table, scan_source, write_raw_parquet
-from fareline.sources.tables import SchemaMismatch
+from fareline.sources.tables import SchemaMismatch, write_months
 from fareline.operators.models import to_bronze
 
 HEADER = ",".join(TRIP_COLUMNS)
@@ -214,3 +215,21 @@ def test_backfill_equals_months_ingested_one_by_one(spark, files, scratch):
     assert sorted(map(tuple, scan_source(spark, files.raw_table_path).collect()), key=str) == sorted(
         map(tuple, scan_source(spark, one_by_one.raw_table_path).collect()), key=str
     )
+
+
+@pytest.mark.parametrize("mode", ["append", "replace_month"])
+def test_months_are_written_without_sorting_the_rows_first(spark, scratch, monkeypatch, mode):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **options):
+        seen.append(spark.conf.get(setting, None))
+        return write(writer, *args, **options)
+
+    before = spark.conf.get(setting, None)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    # Twenty months in turn are more than a task keeps open.
+    batch = spark.range(0, 1000, 1, 1).selectExpr("id", "concat('m', id % 20) as batch_month")
+    write_months(batch, f"{scratch}/table", mode)
+    assert [int(value) > 1 for value in seen] == [True]
+    assert spark.conf.get(setting, None) == before
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/table").collect()} == {tuple(r) for r in batch.collect()}
