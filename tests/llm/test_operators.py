@@ -221,6 +221,17 @@ def test_whole_passage_whose_parts_are_in_earlier_documents(spark):
     assert {(r["doc_id"], r["source_id"]) for r in got} == {(i + 3, i + 2) for i in range(0, 200, 4)}
 
 
+def test_passage_barely_longer_than_its_parts_in_earlier_documents(spark):
+    rng = random.Random(19)
+    docs = []
+    for i in range(0, 200, 4):
+        words = made_up_text(rng, 54, 20000).split()
+        parts = (words[:47], words[-47:], words, words)
+        docs += [(i + j, f"{made_up_text(rng, 50, 20000)} {' '.join(part)} {made_up_text(rng, 50, 20000)}") for j, part in enumerate(parts)]
+    found = {(r["doc_id"], r["source_id"]) for r in shared_passages(spark.createDataFrame(docs, DOCS)).collect()}
+    assert found == {(i + 3, i + 2) for i in range(0, 200, 4)}
+
+
 PAGE = """<html><head><title>T</title><script>x = "<p>no</p>"</script></head><body><header>Site, name</header>
 <nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies, many.</div><div id="wrap"><article><h1>Title</h1>
 <p>First&nbsp;part, with <b>bold</b>ness &amp; commas, and more text to score.<p>Second   part,<br>unclosed.</p>
