@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.session import checkpoint_root
+from fareline.sources.folders import own_folder
+
 AMOUNTS = ("age", "credit_score", "tenure", "balance", "salary")
 KINDS = ("country", "gender", "num_products", "has_card", "is_active")
 
@@ -46,7 +49,10 @@ def churn_scores(accounts: DataFrame, folds: int = 5) -> DataFrame:
         own = rows.where(F.col("fold") == k)
         if sum(n for other, n in sizes.items() if other != k) == 0:
             return own.select("customer_id", "churned", F.lit(0.5).alias("churn_probability"))
-        model = learner.fit(taught.where(F.col("fold") != k))
+        # A fitted model's summary holds the session, which cannot be sent to tasks; a stored model has none.
+        with own_folder(accounts.sparkSession, checkpoint_root(accounts.sparkSession)) as folder:
+            learner.fit(taught.where(F.col("fold") != k)).save(f"{folder}/model")
+            model = LogisticRegressionModel.load(f"{folder}/model")
         return model.transform(own).select(
             "customer_id", "churned", vector_to_array("probability")[1].alias("churn_probability")
         )
